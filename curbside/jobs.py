@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.plans import reports
+from curbside.operators.materialize import write_table
+from curbside.plans import county, models, reports
 from curbside.plans.tickets import PARSED_COLUMNS, parse_tickets, write_tickets
 from curbside.sources import tables
 from curbside.workspace import new_run_dir
@@ -164,3 +165,92 @@ def holiday_daily_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.holiday_daily_average(
         _tickets(spark, tables_dir), tables.holidays(spark, tables_dir, "corrected")
     )
+
+
+# ---------------------------------------------------------------- county
+
+
+def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return county.county_training_set(
+        _tickets(spark, tables_dir), tables.county_rules(spark, tables_dir)
+    )
+
+
+def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encoded county rows, written under the run folder and read back."""
+    encoded = models.encode_features(models.with_split(_training(spark, tables_dir)))
+    return models.materialize_features(encoded, new_run_dir(spark, "county_features"))
+
+
+def clean_county_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return county.clean_county_labels(
+        _tickets(spark, tables_dir), tables.county_rules(spark, tables_dir)
+    )
+
+
+def county_rule_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return county.county_rule_comparison(
+        _tickets(spark, tables_dir), tables.county_rules(spark, tables_dir)
+    )
+
+
+def precinct_county_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return county.precinct_county_mode(
+        _tickets(spark, tables_dir), tables.county_rules(spark, tables_dir)
+    )
+
+
+def county_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _training(spark, tables_dir)
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.train_test_split(_training(spark, tables_dir))
+
+
+def county_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _features(spark, tables_dir)
+
+
+def county_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    training = _training(spark, tables_dir)
+    return models.class_balance(models.with_split(training), training)
+
+
+def naive_bayes_county_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.naive_bayes_parameters(_features(spark, tables_dir))
+
+
+def random_forest_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.single_model_predictions(_features(spark, tables_dir), "random_forest")
+
+
+def decision_tree_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.single_model_predictions(_features(spark, tables_dir), "decision_tree")
+
+
+def naive_bayes_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.single_model_predictions(_features(spark, tables_dir), "naive_bayes")
+
+
+def gbt_one_vs_rest_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.single_model_predictions(_features(spark, tables_dir), "one_vs_rest_gbt")
+
+
+def _prediction_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    predictions = models.predict(_features(spark, tables_dir), list(models.MODEL_COLUMNS))
+    return write_table(predictions, new_run_dir(spark, "county_predictions"))
+
+
+def county_prediction_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _prediction_table(spark, tables_dir)
+
+
+def county_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.confusion_matrix(_prediction_table(spark, tables_dir))
+
+
+def compare_county_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole county job: clean, label, split, encode, fit four models, write the
+    side-by-side prediction table and report each model's test accuracy."""
+    return models.accuracies(_prediction_table(spark, tables_dir))
