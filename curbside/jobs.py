@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators.materialize import write_table
-from curbside.plans import county, models, reports
+from curbside.plans import county, models, quality, reports
 from curbside.plans.tickets import PARSED_COLUMNS, parse_tickets, write_tickets
 from curbside.sources import tables
 from curbside.workspace import new_run_dir
@@ -254,3 +254,48 @@ def compare_county_classifiers(spark: SparkSession, tables_dir: str) -> DataFram
     """The whole county job: clean, label, split, encode, fit four models, write the
     side-by-side prediction table and report each model's test accuracy."""
     return models.accuracies(_prediction_table(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def validate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine records failing a parse check (one row per failed check) and pass the
+    others on unchanged; returns the quarantine table."""
+    run = new_run_dir(spark, "validate_tickets")
+    out = quality.validate(
+        tables.summonses(spark, tables_dir),
+        quarantine_path=f"{run}/quarantine",
+        passed_path=f"{run}/passed",
+    )
+    return out.select("summons_number", "fiscal_year", "received_at", "rule")
+
+
+def duplicate_summonses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_summonses(tables.summonses(spark, tables_dir))
+
+
+def latest_ticket_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the records into a current-tickets table one fiscal-year export at a time,
+    in export order, and return the current table."""
+    records = tables.summonses(spark, tables_dir)
+    table_dir = new_run_dir(spark, "current_tickets")
+    years = [r.fiscal_year for r in records.select("fiscal_year").distinct().orderBy("fiscal_year").collect()]
+    current = None
+    for year in years:
+        current = quality.upsert_latest(records.filter(records.fiscal_year == year), table_dir)
+    if current is None:
+        return quality.latest_ticket_versions(records)
+    return current.select(*records.columns, "versions")
+
+
+def export_year_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.export_year_crosstab(tables.summonses(spark, tables_dir))
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.column_null_profile(tables.summonses(spark, tables_dir))
+
+
+def category_index_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.category_index_dictionary(tables.summonses(spark, tables_dir))
