@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators.materialize import write_table
-from curbside.plans import county, models, quality, reports
+from curbside.plans import approx, correlation, county, models, quality, reports
 from curbside.plans.tickets import PARSED_COLUMNS, parse_tickets, write_tickets
 from curbside.sources import tables
 from curbside.workspace import new_run_dir
@@ -299,3 +299,22 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_index_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.category_index_dictionary(tables.summonses(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- statistics
+
+
+def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return correlation.correlation_matrix(tables.summonses(spark, tables_dir))
+
+
+def approx_distinct_plates_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_plates_by_year(_tickets(spark, tables_dir))
+
+
+def approx_top_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_streets(_tickets(spark, tables_dir))
+
+
+def approx_vehicle_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_vehicle_age_quantiles(_tickets(spark, tables_dir))
