@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators.materialize import write_table
-from curbside.plans import approx, correlation, county, models, quality, reports
+from curbside.plans import annual, approx, correlation, county, models, quality, reports
 from curbside.plans.tickets import PARSED_COLUMNS, parse_tickets, write_tickets
 from curbside.sources import tables
 from curbside.workspace import new_run_dir
@@ -318,3 +318,15 @@ def approx_top_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_vehicle_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_vehicle_age_quantiles(_tickets(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- batch of reports
+
+
+def annual_ticket_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the seventeen yearly reports in one batch, each written as its own table."""
+    return annual.run_annual_reports(
+        tables.summonses(spark, tables_dir),
+        tables.holidays(spark, tables_dir, "corrected"),
+        new_run_dir(spark, "annual_reports"),
+    )
