@@ -6,10 +6,9 @@ the commonest value).  The ranks come from the distributed dictionaries of
 broadcast only when its size check passes, so the wide plate and street dictionaries
 are joined with a shuffle instead.
 
-The matrix is one aggregation: population variances and covariances with Spark's
-numerically stable (centred, mergeable) accumulators, so large values such as summons
-numbers do not lose precision, and a constant column gives a variance of exactly 0,
-which becomes NULL instead of a division by zero.
+The matrix comes from centred columns (means from one aggregation), so large values such
+as summons numbers do not lose precision, and a constant column (minimum equal to
+maximum) gives NULL instead of a division by zero.
 """
 
 from __future__ import annotations
@@ -17,9 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
+
 from curbside.functions import parse_issue_date
 from curbside.operators.indexing import multi_column_index
-from curbside.operators.joins import join_small
+from curbside.operators.joins import BROADCAST_ROW_LIMIT
 
 # The 24 features in matrix order, and which of them are replaced by frequency ranks.
 FEATURES = [
@@ -82,37 +84,58 @@ def feature_rows(records: DataFrame) -> DataFrame:
 def ranked_features(rows: DataFrame) -> DataFrame:
     """Every feature as a double, categorical ones as their frequency rank."""
     dictionary = multi_column_index(rows, sorted(RANKED))
+    # One grouped count decides, per column, whether its dictionary is small enough
+    # to broadcast; the wide ones are joined with a shuffle.
+    sizes = {
+        r.column_name: r.n
+        for r in dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
     out = rows
     for c in sorted(RANKED):
         ranks = dictionary.filter(F.col("column_name") == c).select(
             F.col("value").alias(c), F.col("idx").alias(f"_{c}_rank")
         )
-        out = join_small(out, ranks, on=c).drop(c).withColumnRenamed(f"_{c}_rank", c)
+        if sizes.get(c, 0) <= BROADCAST_ROW_LIMIT:
+            ranks = F.broadcast(ranks)
+        out = out.join(ranks, on=c).drop(c).withColumnRenamed(f"_{c}_rank", c)
     return out.select(*[F.col(c).cast("double").alias(c) for c in FEATURES])
 
 
 def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """``col_a, col_b, r`` for every ordered pair of ``columns``: 1 on the diagonal,
-    NULL where either column is constant."""
-    aggs = [F.var_pop(c).alias(f"v{i}") for i, c in enumerate(columns)]
+    NULL where either column is constant.
+
+    A first aggregation gives each column's mean and whether it is constant; the
+    columns are then centred and MLlib's ``Correlation`` forms the Gramian of the
+    centred vectors in one tree aggregation.  Centring keeps large values such as
+    summons numbers from cancelling; the result is a ``len(columns)``-square matrix,
+    small whatever the number of rows.
+    """
+    spark = df.sparkSession
+    stats = df.agg(
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
+        *[(F.min(c) == F.max(c)).alias(f"k{i}") for i, c in enumerate(columns)],
+    ).first()
+    means = [stats[f"m{i}"] for i in range(len(columns))]
+    constant = [bool(stats[f"k{i}"]) if stats[f"k{i}"] is not None else True for i in range(len(columns))]
+    centred = df.select(
+        *[(F.col(c) - F.lit(m if m is not None else 0.0)).alias(f"x{i}") for i, (c, m) in enumerate(zip(columns, means))]
+    )
+    vectors = VectorAssembler(
+        inputCols=[f"x{i}" for i in range(len(columns))], outputCol="v"
+    ).transform(centred).select("v")
+    matrix = Correlation.corr(vectors, "v", "pearson").first()[0].toArray()
+    cells = []
     for i, a in enumerate(columns):
-        for j in range(i + 1, len(columns)):
-            aggs.append(F.covar_pop(a, columns[j]).alias(f"c{i}_{j}"))
-    moments = df.agg(*aggs)
-
-    def r(i: int, j: int):
-        defined = (F.col(f"v{i}") > 0) & (F.col(f"v{j}") > 0)
-        if i == j:
-            return F.when(defined, F.lit(1.0))
-        lo, hi = min(i, j), max(i, j)
-        return F.when(defined, F.col(f"c{lo}_{hi}") / F.sqrt(F.col(f"v{i}") * F.col(f"v{j}")))
-
-    cells = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r(i, j).alias("r"))
-        for i, a in enumerate(columns)
-        for j, b in enumerate(columns)
-    ]
-    return moments.select(F.inline(F.array(*cells)))
+        for j, b in enumerate(columns):
+            if constant[i] or constant[j]:
+                r = None
+            elif i == j:
+                r = 1.0
+            else:
+                r = float(matrix[i, j])
+            cells.append((a, b, r))
+    return spark.createDataFrame(cells, "col_a string, col_b string, r double")
 
 
 def correlation_matrix(records: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("summons_number"), F.lit(buckets)).cast("int")
 
 
-def upsert_latest(records: DataFrame, table_dir: str, buckets: int = 64) -> DataFrame:
+def upsert_latest(records: DataFrame, table_dir: str, buckets: int | None = None) -> DataFrame:
     """Apply newly arrived records to the current-tickets table under ``table_dir`` and
     return the current table.
 
@@ -120,11 +120,14 @@ def upsert_latest(records: DataFrame, table_dir: str, buckets: int = 64) -> Data
     number).  Only the buckets the arrivals touch are recomputed and replaced, with
     dynamic partition overwrite; the recomputed buckets are checkpointed first so the
     write never reads the files it replaces.  Applying arrivals in any number of steps
-    gives the same table as one run over all records.
+    gives the same table as one run over all records.  ``buckets`` defaults to the
+    session's shuffle partition count, so it grows with the cluster; each bucket is
+    written by one task as one file.
     """
     spark = records.sparkSession
     versions_path = os.path.join(table_dir, "versions")
     current_path = os.path.join(table_dir, "current")
+    buckets = _bucket_count(spark, os.path.join(table_dir, "bucket_count"), buckets)
     arrivals = (
         records.filter(F.col("summons_number").isNotNull())
         .dropDuplicates()
@@ -136,15 +139,26 @@ def upsert_latest(records: DataFrame, table_dir: str, buckets: int = 64) -> Data
         merged = earlier.unionByName(arrivals).dropDuplicates().checkpoint()
     else:
         merged = arrivals.checkpoint()
-    _overwrite_buckets(merged, versions_path)
+    _overwrite_buckets(merged, versions_path, buckets)
     current = latest_versions(merged).withColumn("bucket", _bucket(buckets))
-    _overwrite_buckets(current, current_path)
+    _overwrite_buckets(current, current_path, buckets)
     return spark.read.parquet(current_path).drop("bucket")
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
+def _bucket_count(spark, path: str, requested: int | None) -> int:
+    """The table's bucket count: fixed when the table is first written, since every
+    later run must hash summons numbers into the same buckets."""
+    if _exists(spark, path):
+        return int(spark.read.json(path).first()["buckets"])
+    buckets = requested or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.json(path)
+    return buckets
+
+
+def _overwrite_buckets(df: DataFrame, path: str, buckets: int) -> None:
     (
-        df.write.mode("overwrite")
+        df.repartition(buckets, "bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(path)
