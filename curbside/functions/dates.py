@@ -19,14 +19,10 @@ CLOCK_TIME = r"^(0[1-9]|1[0-2])[0-5][0-9][AP]$"
 
 def parse_issue_date(c: Column) -> Column:
     """``M/d/yyyy`` text, optionally followed by other text (``07/04/2021 12:00:00 AM``),
-    as a date; a date that does not exist or any other form gives NULL."""
-    month = F.regexp_extract(c, ISSUE_DATE_PREFIX, 1)
-    day = F.regexp_extract(c, ISSUE_DATE_PREFIX, 2)
-    year = F.regexp_extract(c, ISSUE_DATE_PREFIX, 3)
-    return F.when(
-        c.rlike(ISSUE_DATE_PREFIX),
-        F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d"),
-    )
+    as a date; a date that does not exist or any other form gives NULL.  One regular
+    expression cuts the leading date; text without one gives an empty prefix and NULL."""
+    prefix = F.regexp_extract(c, ISSUE_DATE_PREFIX, 0)
+    return F.try_to_date(F.nullif(prefix, F.lit("")), "M/d/yyyy")
 
 
 def clock_hour(c: Column) -> Column:
@@ -41,9 +37,12 @@ def clock_hour(c: Column) -> Column:
 
 def parse_compact_date(c: Column) -> Column:
     """An eight-digit ``yyyyMMdd`` integer as a date; 0, ``88880088``, seven digits or a
-    date that does not exist (``20210231``) give NULL."""
+    date that does not exist (``20210231``) give NULL.  Month and day ranges are checked
+    arithmetically first, so the common placeholders never reach the date parser."""
+    month = F.pmod(F.floor(c / 100), F.lit(100))
+    day = F.pmod(c, F.lit(100))
     return F.when(
-        c.between(10_000_000, 99_999_999),
+        c.between(10_000_000, 99_999_999) & month.between(1, 12) & day.between(1, 31),
         F.try_to_date(c.cast("string"), "yyyyMMdd"),
     )
 

@@ -276,16 +276,11 @@ def duplicate_summonses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_ticket_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the records into a current-tickets table one fiscal-year export at a time,
-    in export order, and return the current table."""
+    """Upsert all records into a new current-tickets table and return it.  Later
+    arrivals are applied with ``quality.upsert_latest`` on the same folder and give
+    the same table as a full run."""
     records = tables.summonses(spark, tables_dir)
-    table_dir = new_run_dir(spark, "current_tickets")
-    years = [r.fiscal_year for r in records.select("fiscal_year").distinct().orderBy("fiscal_year").collect()]
-    current = None
-    for year in years:
-        current = quality.upsert_latest(records.filter(records.fiscal_year == year), table_dir)
-    if current is None:
-        return quality.latest_ticket_versions(records)
+    current = quality.upsert_latest(records, new_run_dir(spark, "current_tickets"))
     return current.select(*records.columns, "versions")
 
 
@@ -330,3 +325,11 @@ def annual_ticket_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.holidays(spark, tables_dir, "corrected"),
         new_run_dir(spark, "annual_reports"),
     )
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrival_profile(tables.summonses(spark, tables_dir))
+
+
+def restatement_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.restatement_field_changes(tables.summonses(spark, tables_dir))

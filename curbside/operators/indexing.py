@@ -3,7 +3,7 @@
 Values are counted (with map-side partial counts), then sorted by the group columns,
 descending count and ascending value with a range-partitioned distributed sort.  Each
 row gets ``monotonically_increasing_id`` -- partition number in the high bits, position
-in the partition in the low bits -- and the sorted table is checkpointed so those ids
+in the partition in the low bits -- and the sorted table is written once so those ids
 stay fixed.  Per-partition row counts (one row per partition) give each partition's
 offset, and per-group minimum positions give each group's start, so ``idx`` is dense,
 starts at 0 for the commonest value of every group and never passes a whole group
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.operators.joins import join_small
+from curbside.operators.materialize import stage
 
 _LOW_BITS = 33
 
@@ -30,7 +30,9 @@ def dense_frequency_index(
     index_col: str = "idx",
 ) -> DataFrame:
     """Number the rows of an aggregated table 0.. per group by descending ``count_col``,
-    ties by ascending ``value_col`` (byte order of UTF-8, which is code-point order)."""
+    ties by ascending ``value_col`` (byte order of UTF-8, which is code-point order).
+    ``group_cols`` must take few distinct values (such as column names): one row per
+    group is broadcast."""
     group_cols = list(group_cols)
     ordered = (
         counts.orderBy(
@@ -39,8 +41,8 @@ def dense_frequency_index(
             F.col(value_col).asc_nulls_last(),
         )
         .withColumn("_id", F.monotonically_increasing_id())
-        .checkpoint()
     )
+    ordered = stage(ordered, "frequency_index")
     ordered = ordered.withColumns(
         {
             "_part": F.shiftright(F.col("_id"), _LOW_BITS),
@@ -62,8 +64,9 @@ def dense_frequency_index(
         "_global", F.col("_start") + F.col("_pos")
     )
     if group_cols:
+        # One row per group; callers group by a handful of values such as column names.
         firsts = numbered.groupBy(*group_cols).agg(F.min("_global").alias("_first"))
-        numbered = join_small(numbered, firsts, on=group_cols)
+        numbered = numbered.join(F.broadcast(firsts), on=group_cols)
     else:
         numbered = numbered.withColumn("_first", F.lit(0))
     return numbered.withColumn(

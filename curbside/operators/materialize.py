@@ -23,3 +23,12 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the session's checkpoint root and return it
+    read back: the plan runs once, later passes read columnar files, and values such
+    as ``monotonically_increasing_id`` are fixed by the write."""
+    from curbside.workspace import new_run_dir
+
+    return write_table(df, new_run_dir(df.sparkSession, name))

@@ -1,0 +1,101 @@
+"""Small relational helpers used by the ticket jobs.
+
+Each is a thin composition of DataFrame calls; they exist so the jobs read as the
+question they answer, and so their edge cases (NULL handling, ordering, duplicates)
+are tested once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from curbside.operators.joins import join_small
+
+
+def project(df: DataFrame, columns: Sequence[str], rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Keep ``columns`` in that order, renamed by ``rename``."""
+    out = df.select(*columns)
+    return out.withColumnsRenamed(dict(rename)) if rename else out
+
+
+def tag_constant(df: DataFrame, name: str, value) -> DataFrame:
+    """Add a constant column, such as the year a series belongs to."""
+    return df.withColumn(name, F.lit(value))
+
+
+def keep_values(df: DataFrame, column: str, values: Iterable) -> DataFrame:
+    """Rows whose value is in ``values``; NULL values drop out."""
+    return df.filter(F.col(column).isin(list(values)))
+
+
+def exclude_values(df: DataFrame, column: str, values: Iterable) -> DataFrame:
+    """Rows whose value is not in ``values``, compared exactly.  NULL values drop out
+    as well, since ``NULL NOT IN (...)`` is not true."""
+    return df.filter(~F.col(column).isin(list(values)))
+
+
+def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows with no NULL in ``columns`` (all columns when omitted)."""
+    return df.na.drop(subset=list(columns) if columns else None)
+
+
+def filter_before(df: DataFrame, left: str, right: str) -> DataFrame:
+    """Rows where ``left`` is strictly earlier than ``right``; a NULL side fails."""
+    return df.filter(F.col(left) < F.col(right))
+
+
+def with_row_id(df: DataFrame, name: str = "id") -> DataFrame:
+    """A unique 64-bit id per row.  It has gaps and depends on partitioning, so it is
+    not a key to join two separately computed frames on."""
+    return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def join_calendar(
+    df: DataFrame, date_col: str, calendar: DataFrame, how: str = "left", holiday_col: str = "holiday"
+) -> DataFrame:
+    """Join each row to the calendar entry of its date.  The calendar is broadcast when
+    its size check passes, so the large side is not shuffled."""
+    side = calendar.select(F.col(holiday_col).alias(date_col), *[
+        c for c in calendar.columns if c != holiday_col
+    ]).withColumn(holiday_col, F.col(date_col))
+    return join_small(df, side, on=date_col, how=how)
+
+
+def sort_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ascending sort with NULLs first, the Spark default."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
+def category_position(c: Column, order: Sequence[str]) -> Column:
+    """1-based position of the value in ``order``; 0 when absent."""
+    return F.array_position(F.array(*[F.lit(v) for v in order]), c)
+
+
+def sort_by_category(df: DataFrame, column: str, order: Sequence[str]) -> DataFrame:
+    """Sort by a given category order, such as Monday to Sunday; unlisted values last."""
+    pos = category_position(F.col(column), order)
+    return df.orderBy(F.when(pos > 0, pos).otherwise(F.lit(len(order) + 1)), F.col(column))
+
+
+def head_sample(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:
+    """``n`` rows; with ``order_by`` the first ``n`` in that order, which repeats."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def preview(df: DataFrame, order_by: Sequence[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order, for display."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates."""
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def stack_series(frames: Sequence[DataFrame]) -> DataFrame:
+    """Concatenate per-year series by column name; missing columns become NULL."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

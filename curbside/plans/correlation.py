@@ -6,22 +6,22 @@ the commonest value).  The ranks come from the distributed dictionaries of
 broadcast only when its size check passes, so the wide plate and street dictionaries
 are joined with a shuffle instead.
 
-The matrix comes from centred columns (means from one aggregation), so large values such
-as summons numbers do not lose precision, and a constant column (minimum equal to
-maximum) gives NULL instead of a division by zero.
+The matrix is one pass over the ranked rows: per-partition Gramians of shifted values,
+added up by Spark (see ``pearson_matrix``).  A constant column gives NULL instead of a
+division by zero.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
-
 from curbside.functions import parse_issue_date
 from curbside.operators.indexing import multi_column_index
 from curbside.operators.joins import BROADCAST_ROW_LIMIT
+from curbside.operators.materialize import stage
 
 # The 24 features in matrix order, and which of them are replaced by frequency ranks.
 FEATURES = [
@@ -101,30 +101,59 @@ def ranked_features(rows: DataFrame) -> DataFrame:
     return out.select(*[F.col(c).cast("double").alias(c) for c in FEATURES])
 
 
+def _partial_gram(columns: list[str]):
+    """Per partition: row count, column sums and the Gramian of the given columns."""
+
+    def gram(batches):
+        k = len(columns)
+        g = np.zeros((k, k))
+        s = np.zeros(k)
+        n = 0
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=np.float64)
+            g += x.T @ x
+            s += x.sum(axis=0)
+            n += len(x)
+        yield pd.DataFrame({"n": [n], "sums": [np.concatenate([s, g.ravel()]).tolist()]})
+
+    return gram
+
+
 def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """``col_a, col_b, r`` for every ordered pair of ``columns``: 1 on the diagonal,
     NULL where either column is constant.
 
-    A first aggregation gives each column's mean and whether it is constant; the
-    columns are then centred and MLlib's ``Correlation`` forms the Gramian of the
-    centred vectors in one tree aggregation.  Centring keeps large values such as
-    summons numbers from cancelling; the result is a ``len(columns)``-square matrix,
-    small whatever the number of rows.
+    One pass shifts every column by a value taken from its first row, so that a
+    constant column has all-zero deviations and large values such as summons numbers
+    do not cancel; each partition then forms the Gramian of its rows with NumPy over
+    Arrow batches, and Spark adds the partial sums position by position.  Only the
+    ``k + k*k`` totals reach the driver, whatever the number of rows.
     """
     spark = df.sparkSession
-    stats = df.agg(
-        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
-        *[(F.min(c) == F.max(c)).alias(f"k{i}") for i, c in enumerate(columns)],
-    ).first()
-    means = [stats[f"m{i}"] for i in range(len(columns))]
-    constant = [bool(stats[f"k{i}"]) if stats[f"k{i}"] is not None else True for i in range(len(columns))]
-    centred = df.select(
-        *[(F.col(c) - F.lit(m if m is not None else 0.0)).alias(f"x{i}") for i, (c, m) in enumerate(zip(columns, means))]
+    k = len(columns)
+    first = df.select(*columns).first()
+    if first is None:
+        return spark.createDataFrame(
+            [(a, b, None) for a in columns for b in columns], "col_a string, col_b string, r double"
+        )
+    shifted = df.select(
+        *[(F.col(c) - F.lit(float(first[c]))).alias(f"x{i}") for i, c in enumerate(columns)]
+    )
+    names = [f"x{i}" for i in range(k)]
+    partials = shifted.mapInPandas(_partial_gram(names), "n long, sums array<double>")
+    totals = (
+        partials.select("n", F.posexplode("sums").alias("pos", "v"))
+        .groupBy("pos")
+        .agg(F.sum("v").alias("v"), F.sum("n").alias("n"))
+        .collect()
     )
-    vectors = VectorAssembler(
-        inputCols=[f"x{i}" for i in range(len(columns))], outputCol="v"
-    ).transform(centred).select("v")
-    matrix = Correlation.corr(vectors, "v", "pearson").first()[0].toArray()
+    n = totals[0]["n"]
+    flat = np.zeros(k + k * k)
+    for row in totals:
+        flat[row["pos"]] = row["v"]
+    mean = flat[:k] / n
+    cov = flat[k:].reshape(k, k) / n - np.outer(mean, mean)
+    constant = [flat[k + i * k + i] == 0.0 for i in range(k)]
     cells = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
@@ -133,13 +162,18 @@ def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
             elif i == j:
                 r = 1.0
             else:
-                r = float(matrix[i, j])
+                r = float(cov[i, j] / np.sqrt(cov[i, i] * cov[j, j]))
             cells.append((a, b, r))
     return spark.createDataFrame(cells, "col_a string, col_b string, r double")
 
 
 def correlation_matrix(records: DataFrame) -> DataFrame:
-    return pearson_matrix(ranked_features(feature_rows(records)), FEATURES)
+    """The matrix over all records.  The kept rows and the ranked 24-column table are
+    each written once, so neither the parse nor the joins are recomputed by later
+    passes."""
+    rows = stage(feature_rows(records), "correlation_rows")
+    ranked = stage(ranked_features(rows), "correlation_ranked")
+    return pearson_matrix(ranked, FEATURES)
 
 
 def _duckdb_sql() -> str:

@@ -6,12 +6,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions import clock_hour, parse_compact_date, parse_issue_date
 from curbside.operators.indexing import multi_column_index
-from curbside.operators.materialize import write_table
+from curbside.operators.materialize import stage, write_table
 from curbside.plans.tickets import PARSED_SUMMONSES_SQL
 from curbside.schema import TICKET_COLUMNS
 
@@ -118,8 +118,8 @@ def upsert_latest(records: DataFrame, table_dir: str, buckets: int | None = None
     Two tables are kept, both partitioned by a hash bucket of the summons number:
     ``versions`` (every distinct record seen) and ``current`` (one latest row per
     number).  Only the buckets the arrivals touch are recomputed and replaced, with
-    dynamic partition overwrite; the recomputed buckets are checkpointed first so the
-    write never reads the files it replaces.  Applying arrivals in any number of steps
+    dynamic partition overwrite; the recomputed buckets are first written to a staging
+    folder so the write never reads the files it replaces.  Applying arrivals in any number of steps
     gives the same table as one run over all records.  ``buckets`` defaults to the
     session's shuffle partition count, so it grows with the cluster; each bucket is
     written by one task as one file.
@@ -136,9 +136,9 @@ def upsert_latest(records: DataFrame, table_dir: str, buckets: int | None = None
     if _exists(spark, versions_path):
         touched = arrivals.select("bucket").distinct()
         earlier = spark.read.parquet(versions_path).join(touched, "bucket", "left_semi")
-        merged = earlier.unionByName(arrivals).dropDuplicates().checkpoint()
+        merged = stage(earlier.unionByName(arrivals).dropDuplicates(), "upsert_versions")
     else:
-        merged = arrivals.checkpoint()
+        merged = stage(arrivals, "upsert_versions")
     _overwrite_buckets(merged, versions_path, buckets)
     current = latest_versions(merged).withColumn("bucket", _bucket(buckets))
     _overwrite_buckets(current, current_path, buckets)
@@ -302,3 +302,112 @@ CATEGORY_INDEX_DICTIONARY_SQL = "\nUNION ALL\n".join(
   FROM summonses WHERE {c} IS NOT NULL GROUP BY 2)"""
     for c in CATEGORY_COLUMNS
 )
+
+
+# ---------------------------------------------------------------- arrival delay and restatements
+
+# Upper bounds, in hours, of the arrival-delay buckets, with the label of each bucket.
+DELAY_BUCKETS = [
+    (0, "before issue"),
+    (24, "within 1 day"),
+    (24 * 7, "1-7 days"),
+    (24 * 30, "7-30 days"),
+    (24 * 365, "30-365 days"),
+]
+LAST_DELAY_BUCKET = "over 365 days"
+
+
+def late_arrival_profile(records: DataFrame) -> DataFrame:
+    """Per export fiscal year and delay bucket: records, and the share of the export.
+    The delay is ``received_at`` minus the parsed issue date at midnight; records
+    whose issue date does not parse form the bucket ``unknown``."""
+    issued = parse_issue_date(F.col("issue_date")).cast("timestamp_ntz")
+    hours = (F.unix_micros(F.col("received_at").cast("timestamp")) -
+             F.unix_micros(issued.cast("timestamp"))) / 3_600_000_000
+    bucket = F.when(issued.isNull(), F.lit("unknown"))
+    order = F.when(issued.isNull(), F.lit(len(DELAY_BUCKETS) + 1))
+    for i, (limit, label) in enumerate(DELAY_BUCKETS):
+        bucket = bucket.when(hours < limit, F.lit(label))
+        order = order.when(hours < limit, F.lit(i))
+    bucket = bucket.otherwise(F.lit(LAST_DELAY_BUCKET))
+    order = order.otherwise(F.lit(len(DELAY_BUCKETS)))
+    counts = records.groupBy(
+        "fiscal_year", bucket.alias("delay"), order.cast("int").alias("delay_order")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("fiscal_year")
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(w)).select(
+        "fiscal_year", "delay_order", "delay", "n", "share"
+    )
+
+
+# Fields a restatement may change, compared across the versions of one summons number.
+RESTATED_FIELDS = [
+    "violation_county",
+    "vehicle_expiration_date",
+    "plate_id",
+    "violation_code",
+    "violation_description",
+]
+
+
+def restatement_field_changes(records: DataFrame) -> DataFrame:
+    """Per field and fiscal year of a number's latest record: how many summons numbers
+    with more than one distinct version changed that field.  Versions are compared as
+    distinct records, so exact copies never count as changes; NULL is a value."""
+    versions = distinct_versions(records).drop("copies")
+    per_number = versions.groupBy("summons_number").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.max(F.struct("received_at", "fiscal_year")).getField("fiscal_year").alias("fiscal_year"),
+        *[
+            F.count_distinct(F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))).alias(c)
+            for c in RESTATED_FIELDS
+        ],
+    ).filter(F.col("versions") > 1)
+    changed = F.array(
+        *[F.struct(F.lit(c).alias("field"), (F.col(c) > 1).alias("changed")) for c in RESTATED_FIELDS]
+    )
+    return (
+        per_number.select("fiscal_year", F.inline(changed))
+        .groupBy("field", "fiscal_year")
+        .agg(
+            F.count(F.lit(1)).alias("restated_numbers"),
+            F.count_if("changed").alias("changed_numbers"),
+        )
+    )
+
+
+LATE_ARRIVAL_PROFILE_SQL = "WITH " + PARSED_SUMMONSES_SQL + """,
+d AS (
+  SELECT fiscal_year,
+    CASE WHEN issued_on IS NULL THEN NULL
+         ELSE (epoch_us(received_at) - epoch_us(CAST(issued_on AS TIMESTAMP))) / 3600000000.0 END AS h,
+    issued_on
+  FROM parsed
+),
+b AS (
+  SELECT fiscal_year,
+    CASE WHEN issued_on IS NULL THEN 6 WHEN h < 0 THEN 0 WHEN h < 24 THEN 1 WHEN h < 168 THEN 2
+         WHEN h < 720 THEN 3 WHEN h < 8760 THEN 4 ELSE 5 END AS delay_order
+  FROM d
+),
+c AS (SELECT fiscal_year, delay_order, count(*) AS n FROM b GROUP BY 1, 2)
+SELECT fiscal_year, CAST(delay_order AS INTEGER) AS delay_order,
+  ['before issue', 'within 1 day', '1-7 days', '7-30 days', '30-365 days', 'over 365 days', 'unknown'][delay_order + 1] AS delay,
+  n, n::DOUBLE / sum(n) OVER (PARTITION BY fiscal_year) AS share
+FROM c
+"""
+
+RESTATEMENT_FIELD_CHANGES_SQL = f"""
+WITH v AS (SELECT DISTINCT {_ALL} FROM summonses WHERE summons_number IS NOT NULL),
+n AS (
+  SELECT summons_number, count(*) AS versions,
+         arg_max(fiscal_year, (received_at, fiscal_year)) AS fiscal_year,
+         {", ".join(f"count(DISTINCT coalesce(CAST({c} AS VARCHAR), chr(0))) AS {c}" for c in RESTATED_FIELDS)}
+  FROM v GROUP BY summons_number HAVING count(*) > 1
+),
+f AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS field, fiscal_year, {c} > 1 AS changed FROM n" for c in RESTATED_FIELDS)}
+)
+SELECT field, fiscal_year, count(*) AS restated_numbers, count(*) FILTER (WHERE changed) AS changed_numbers
+FROM f GROUP BY 1, 2
+"""

@@ -29,11 +29,13 @@ PARSED_COLUMNS = ["summons_number", *DERIVED_COLUMNS]
 
 
 def with_parsed_fields(summonses: DataFrame) -> DataFrame:
-    """Add ``issued_on, year, month, day, day_of_week, hour, expires_on`` to raw records."""
-    issued = parse_issue_date(F.col("issue_date"))
-    return summonses.withColumns(
+    """Add ``issued_on, year, month, day, day_of_week, hour, expires_on`` to raw records.
+    The issue date is parsed once into its own column; the date parts read that column
+    (an alias used several times is not inlined by the optimizer)."""
+    parsed = summonses.withColumn("issued_on", parse_issue_date(F.col("issue_date")))
+    issued = F.col("issued_on")
+    return parsed.withColumns(
         {
-            "issued_on": issued,
             "year": F.year(issued),
             "month": F.month(issued),
             "day": F.dayofmonth(issued),

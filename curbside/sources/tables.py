@@ -38,3 +38,12 @@ def holidays(spark: SparkSession, tables_dir: str, calendar: str = "corrected")
 def county_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered county clean-up rules of both presets."""
     return read_table(spark, tables_dir, "county_rules")
+
+
+def holiday_calendar(spark: SparkSession, dates) -> DataFrame:
+    """A calendar table (``holiday date``) from a list of ISO dates or ``date`` values,
+    for callers whose holidays are not in a table."""
+    import datetime as dt
+
+    values = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in dates]
+    return spark.createDataFrame([(d,) for d in sorted(set(values))], "holiday date")

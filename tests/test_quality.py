@@ -19,6 +19,8 @@ CASES = {
     "export_year_crosstab": (jobs.export_year_crosstab, quality.EXPORT_YEAR_CROSSTAB_SQL),
     "column_null_profile": (jobs.column_null_profile, quality.COLUMN_NULL_PROFILE_SQL),
     "category_index_dictionary": (jobs.category_index_dictionary, quality.CATEGORY_INDEX_DICTIONARY_SQL),
+    "late_arrival_profile": (jobs.late_arrival_profile, quality.LATE_ARRIVAL_PROFILE_SQL),
+    "restatement_field_changes": (jobs.restatement_field_changes, quality.RESTATEMENT_FIELD_CHANGES_SQL),
 }
 
 
