@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from curbside.functions.rules import apply_rules, load_rules
 from curbside.operators.indexing import frequency_index
 from curbside.operators.joins import join_small
+from curbside.operators.materialize import stage
 from curbside.plans.tickets import PARSED_SUMMONSES_SQL
 
 FEATURE_SOURCE_COLUMNS = [
@@ -53,10 +54,15 @@ def county_rule_comparison(tickets: DataFrame, rules: DataFrame) -> DataFrame:
 
 def county_training_set(tickets: DataFrame, rules: DataFrame) -> DataFrame:
     """Cleaned tickets with every feature source present, labelled with ``target``: the
-    frequency rank of the county among these rows (0 the commonest, ties by text)."""
-    rows = with_clean_county(tickets, rules).select(
-        "summons_number", *FEATURE_SOURCE_COLUMNS, "county"
-    ).na.drop(subset=[*FEATURE_SOURCE_COLUMNS, "county"])
+    frequency rank of the county among these rows (0 the commonest, ties by text).
+    The cleaned seven-column rows are written once, so ranking the counties, labelling
+    and any later encoding read that narrow table instead of the raw records."""
+    rows = stage(
+        with_clean_county(tickets, rules)
+        .select("summons_number", *FEATURE_SOURCE_COLUMNS, "county")
+        .na.drop(subset=[*FEATURE_SOURCE_COLUMNS, "county"]),
+        "county_rows",
+    )
     labels = frequency_index(rows, "county", index_col="target").select(
         F.col("value").alias("county"), "target"
     )

@@ -56,8 +56,8 @@ def write_tickets(tickets: DataFrame, path: str) -> DataFrame:
     return write_table(tickets, path, partition_by=["year"])
 
 
-# DuckDB SQL for the same parse, over a view named ``summonses``; shared by the
-# reference queries of every ticket report.
+# DuckDB SQL for the same parse, over a view named ``summonses``; shared by the DuckDB
+# statements of every ticket report.
 PARSED_SUMMONSES_SQL = r"""
 parsed AS (
   SELECT s.*,
