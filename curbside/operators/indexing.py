@@ -105,3 +105,31 @@ def multi_column_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return dense_frequency_index(counts, "value", group_cols=["column_name"]).select(
         "column_name", "value", "n", "idx"
     )
+
+
+def attach_index(
+    rows: DataFrame,
+    dictionary: DataFrame,
+    key: str,
+    index_col: str,
+    size: int,
+    broadcast_limit: int,
+    hot: int = 1_000,
+) -> DataFrame:
+    """Inner-join ``rows`` to a frequency dictionary (``key``, ``index_col``) of ``size``
+    entries, replacing nothing else.
+
+    A dictionary of at most ``broadcast_limit`` entries is broadcast.  A larger one is
+    split by rank: its ``hot`` most frequent entries (ranks below ``hot``) are
+    broadcast, and only rows of rarer values take part in a shuffled join with the
+    rest.  Because the dictionary is ordered by frequency, no value left for the
+    shuffle holds more rows than the ``hot``-th commonest value, so a placeholder that
+    carries a third of all rows never lands in one task."""
+    pairs = dictionary.select(key, index_col)
+    if size <= broadcast_limit:
+        return rows.join(F.broadcast(pairs), on=key)
+    hot_pairs = F.broadcast(pairs.filter(F.col(index_col) < hot))
+    cold_pairs = pairs.filter(F.col(index_col) >= hot)
+    frequent = rows.join(hot_pairs, on=key)
+    rare = rows.join(hot_pairs.select(key), on=key, how="left_anti").join(cold_pairs, on=key)
+    return frequent.unionByName(rare)

@@ -3,8 +3,9 @@
 Categorical attributes are replaced by their frequency rank among the kept rows (0 for
 the commonest value).  The ranks come from the distributed dictionaries of
 ``operators.indexing`` and are attached with one join per column; a dictionary is
-broadcast only when its size check passes, so the wide plate and street dictionaries
-are joined with a shuffle instead.
+broadcast only when its size check passes, and the wide plate and street dictionaries
+broadcast only their most frequent values, joining the rare ones with a shuffle, so a
+placeholder plate never lands in one task.
 
 The matrix is one pass over the ranked rows: per-partition Gramians of shifted values,
 added up by Spark (see ``pearson_matrix``).  A constant column gives NULL instead of a
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions import parse_issue_date
-from curbside.operators.indexing import multi_column_index
+from curbside.operators.indexing import attach_index, multi_column_index
 from curbside.operators.joins import BROADCAST_ROW_LIMIT
 from curbside.operators.materialize import stage
 
@@ -85,7 +86,7 @@ def ranked_features(rows: DataFrame) -> DataFrame:
     """Every feature as a double, categorical ones as their frequency rank."""
     dictionary = multi_column_index(rows, sorted(RANKED))
     # One grouped count decides, per column, whether its dictionary is small enough
-    # to broadcast; the wide ones are joined with a shuffle.
+    # to broadcast; the wide ones broadcast their frequent values and shuffle the rest.
     sizes = {
         r.column_name: r.n
         for r in dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -95,9 +96,9 @@ def ranked_features(rows: DataFrame) -> DataFrame:
         ranks = dictionary.filter(F.col("column_name") == c).select(
             F.col("value").alias(c), F.col("idx").alias(f"_{c}_rank")
         )
-        if sizes.get(c, 0) <= BROADCAST_ROW_LIMIT:
-            ranks = F.broadcast(ranks)
-        out = out.join(ranks, on=c).drop(c).withColumnRenamed(f"_{c}_rank", c)
+        out = attach_index(
+            out, ranks, c, f"_{c}_rank", sizes.get(c, 0), BROADCAST_ROW_LIMIT
+        ).drop(c).withColumnRenamed(f"_{c}_rank", c)
     return out.select(*[F.col(c).cast("double").alias(c) for c in FEATURES])
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.rules import apply_rules, load_rules
-from curbside.operators.indexing import frequency_index
-from curbside.operators.joins import join_small
+from curbside.operators.indexing import attach_index, frequency_index
+from curbside.operators.joins import BROADCAST_ROW_LIMIT
 from curbside.operators.materialize import stage
 from curbside.plans.tickets import PARSED_SUMMONSES_SQL
 
@@ -66,7 +66,8 @@ def county_training_set(tickets: DataFrame, rules: DataFrame) -> DataFrame:
     labels = frequency_index(rows, "county", index_col="target").select(
         F.col("value").alias("county"), "target"
     )
-    return join_small(rows, labels, on="county").select(*TRAINING_COLUMNS)
+    labelled = attach_index(rows, labels, "county", "target", labels.count(), BROADCAST_ROW_LIMIT)
+    return labelled.select(*TRAINING_COLUMNS)
 
 
 def precinct_county_mode(tickets: DataFrame, rules: DataFrame) -> DataFrame:

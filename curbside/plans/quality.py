@@ -156,8 +156,10 @@ def _bucket_count(spark, path: str, requested: int | None) -> int:
 
 
 def _overwrite_buckets(df: DataFrame, path: str, buckets: int) -> None:
+    """Write by bucket, one task per bucket; the rebalance hint lets adaptive execution
+    split a bucket that is much larger than the others into several files."""
     (
-        df.repartition(buckets, "bucket")
+        df.hint("rebalance", "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

@@ -57,3 +57,17 @@ def test_unseen_category_encodes_as_zeros(spark):
     assert out[1] == [1.0, 0.0, 1.0, 0.0, 1.0, 10.0, 5.0]
     assert out[3] == [0.0, 1.0, 0.0, 1.0, 3.0, 12.0, 7.0]
     assert out[4] == [0.0, 0.0, 0.0, 0.0, 4.0, 13.0, 8.0]
+
+
+def test_attach_index_splits_hot_values_without_losing_rows(spark):
+    from curbside.operators.indexing import attach_index, frequency_index
+
+    # made-up plates: one placeholder holds most rows, the rest are rare
+    rows = [("NOPLATE",)] * 300 + [(f"P{i}",) for i in range(200)] + [(None,)] * 5
+    df = spark.createDataFrame(rows, "plate string")
+    dictionary = frequency_index(df, "plate").withColumnRenamed("value", "plate")
+    whole = attach_index(df, dictionary, "plate", "idx", size=201, broadcast_limit=1000)
+    split = attach_index(df, dictionary, "plate", "idx", size=201, broadcast_limit=10, hot=3)
+    assert split.count() == whole.count() == 500
+    assert sorted(split.collect()) == sorted(whole.collect())
+    assert split.filter("plate = 'NOPLATE'").select("idx").distinct().first().idx == 0
