@@ -182,6 +182,16 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.materialize_features(encoded, new_run_dir(spark, "county_features"))
 
 
+def county_model_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of each encoded feature in the tree models that predict the county."""
+    rows = models.with_split(_training(spark, tables_dir))
+    encoding = models.fit_encoding(rows)
+    features = models.materialize_features(
+        models.encode_features(rows, encoding), new_run_dir(spark, "county_features")
+    )
+    return models.feature_importance(features, models.feature_names(encoding))
+
+
 def clean_county_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return county.clean_county_labels(
         _tickets(spark, tables_dir), tables.county_rules(spark, tables_dir)

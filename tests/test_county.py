@@ -134,3 +134,20 @@ def test_confusion_matrix_sums(spark, prediction_table):
     per_model = {r.model: r.total for r in cm.groupBy("model").agg(F.sum("n").alias("total")).collect()}
     assert set(per_model) == set(models.MODEL_COLUMNS)
     assert all(v == rows for v in per_model.values())
+
+
+def test_feature_importance_names_and_sums(spark):
+    out = jobs.county_model_feature_importance(spark, data_dir("sf0.01"))
+    rows = out.collect()
+    by_model = {}
+    for r in rows:
+        by_model.setdefault(r.model, []).append(r)
+    assert set(by_model) == {"random_forest", "decision_tree", "one_vs_rest_gbt"}
+    for model, rs in by_model.items():
+        assert abs(sum(r.importance for r in rs) - 1.0) < 1e-9
+        names = [r.name for r in sorted(rs, key=lambda r: r.feature)]
+        assert names[-3:] == ["hour", "issuer_precinct", "violation_code"]
+        assert names[0].startswith("day_of_week=")
+    # the precinct carries the county, so it is the single most important feature
+    tree = max(by_model["decision_tree"], key=lambda r: r.importance)
+    assert tree.name == "issuer_precinct"
