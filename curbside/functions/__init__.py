@@ -2,21 +2,26 @@
 
 from curbside.functions.dates import (
     clock_hour,
+    date_parts,
     day_index,
     expiry_as_written,
     parse_compact_date,
     parse_issue_date,
+    to_int,
     weekday_name,
 )
-from curbside.functions.vehicles import age_from_fixed_year, age_at_issue
+from curbside.functions.vehicles import age_at_issue, age_from_fixed_year, replace_sentinel
 
 __all__ = [
     "age_at_issue",
     "age_from_fixed_year",
     "clock_hour",
+    "date_parts",
     "day_index",
     "expiry_as_written",
     "parse_compact_date",
     "parse_issue_date",
+    "replace_sentinel",
+    "to_int",
     "weekday_name",
 ]

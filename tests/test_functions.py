@@ -130,3 +130,12 @@ def test_calendar_join_and_split(spark):
     assert got == {dt.date(2021, 7, 4): dt.date(2021, 7, 4), dt.date(2021, 7, 5): None}
     keys = spark.createDataFrame([(None,), (None,)], "k long")
     assert {r[0] for r in keys.select(split_column(F.col("k"))).collect()} == {"train"}
+
+
+def test_small_helpers(spark):
+    from curbside.functions import date_parts, replace_sentinel, to_int
+
+    df = spark.createDataFrame([(dt.date(2021, 7, 4), "13", 0), (None, "x1", None)], "d date, s string, y int")
+    out = date_parts(df, "d").select("year", "month", "day", to_int(F.col("s")).alias("i"),
+                                      replace_sentinel(F.col("y"), 0, 2023).alias("y")).collect()
+    assert [tuple(r) for r in out] == [(2021, 7, 4, 13, 2023), (None, None, None, None, None)]
