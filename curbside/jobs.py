@@ -272,11 +272,8 @@ def compare_county_classifiers(spark: SparkSession, tables_dir: str) -> DataFram
 def validate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine records failing a parse check (one row per failed check) and pass the
     others on unchanged; returns the quarantine table."""
-    run = new_run_dir(spark, "validate_tickets")
     out = quality.validate(
-        tables.summonses(spark, tables_dir),
-        quarantine_path=f"{run}/quarantine",
-        passed_path=f"{run}/passed",
+        tables.summonses(spark, tables_dir), new_run_dir(spark, "validated_tickets")
     )
     return out.select("summons_number", "fiscal_year", "received_at", "rule")
 

@@ -46,11 +46,28 @@ def passed(records: DataFrame) -> DataFrame:
     return with_failed_rules(records).filter(F.size("failed_rules") == 0).select(*records.columns)
 
 
-def validate(records: DataFrame, quarantine_path: str, passed_path: str) -> DataFrame:
-    """Write failing records with their rule to ``quarantine_path`` and clean records to
-    ``passed_path``; return the quarantine table."""
-    write_table(passed(records), passed_path)
-    return write_table(quarantine(records), quarantine_path)
+def validate(records: DataFrame, path: str) -> DataFrame:
+    """Check every record once and write them all to ``path``, partitioned by
+    ``outcome`` (``passed`` or ``quarantined``) with the names of the failed checks;
+    return the quarantine: one row per quarantined record and failed check.
+
+    One scan and one write of the records serve both outcomes; the quarantine is read
+    from its own partition only, and ``passed_records(path)`` reads the clean ones
+    with their columns unchanged."""
+    checked = with_failed_rules(records).withColumn(
+        "outcome",
+        F.when(F.size("failed_rules") == 0, F.lit("passed")).otherwise(F.lit("quarantined")),
+    )
+    table = write_table(checked, path, partition_by=["outcome"])
+    return table.filter(F.col("outcome") == "quarantined").select(
+        *records.columns, F.explode("failed_rules").alias("rule")
+    )
+
+
+def passed_records(spark, path: str) -> DataFrame:
+    """The records of a validated table that failed no check, as they came in."""
+    table = spark.read.parquet(path)
+    return table.filter(F.col("outcome") == "passed").drop("failed_rules", "outcome")
 
 
 # ---------------------------------------------------------------- duplicates and versions

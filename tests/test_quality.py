@@ -58,3 +58,22 @@ def test_dictionary_indexes_are_dense(spark):
         F.min("idx").alias("lo"), F.max("idx").alias("hi"), F.count("*").alias("k")
     ).filter("lo != 0 OR hi != k - 1")
     assert gaps.count() == 0
+
+
+def test_validation_splits_records_without_losing_any(spark):
+    from tests.rows import frame, record
+
+    # made-up records: one clean, one failing two checks, one copy of the clean one
+    clean = record(summons_number=1, issue_date="07/04/2021", violation_time="0143P",
+                   vehicle_expiration_date=20220101, fiscal_year=2022, received_at="2021-07-05 00:00:00")
+    bad = record(summons_number=None, issue_date="2021-07-04", violation_time="1330P",
+                 vehicle_expiration_date=None, fiscal_year=2022, received_at="2021-07-05 00:00:00")
+    records = frame(spark, [clean, bad, clean])
+    path = tempfile.mkdtemp(prefix="validated-", dir="/tmp") + "/t"
+    q = quality.validate(records, path)
+    assert sorted(r.rule for r in q.collect()) == [
+        "bad_issue_date", "bad_violation_time", "missing_summons_number"
+    ]
+    kept = quality.passed_records(spark, path)
+    assert kept.count() == 2
+    assert kept.select(*records.columns).exceptAll(frame(spark, [clean, clean])).count() == 0
