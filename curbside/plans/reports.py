@@ -46,6 +46,7 @@ def expired_share_as_written(tickets: DataFrame) -> DataFrame:
 
 
 def expired_share_by_state(tickets: DataFrame) -> DataFrame:
+    """Expired-registration share per year and registration state (NULL state a group)."""
     return expired_share(tickets, by=("year", "registration_state"))
 
 
@@ -53,30 +54,35 @@ def expired_share_by_state(tickets: DataFrame) -> DataFrame:
 
 
 def top_plate_types(tickets: DataFrame, k: int = 7) -> DataFrame:
+    """The ``k`` commonest plate types of each year, ranked 1..k."""
     return top_k(tickets, ["plate_type"], k, by=["year"]).select(
         "year", "plate_type", "n", "rank"
     )
 
 
 def top_vehicle_makes(tickets: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` commonest vehicle makes of each year, spellings kept apart."""
     return top_k(tickets, ["vehicle_make"], k, by=["year"]).select(
         "year", "vehicle_make", "n", "rank"
     )
 
 
 def top_violation_codes(tickets: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` commonest violation codes of each year."""
     return top_k(tickets, ["violation_code"], k, by=["year"]).select(
         "year", "violation_code", "n", "rank"
     )
 
 
 def top_body_types(tickets: DataFrame, k: int = 30) -> DataFrame:
+    """The ``k`` commonest vehicle body types of each year."""
     return top_k(tickets, ["vehicle_body_type"], k, by=["year"]).select(
         "year", "vehicle_body_type", "n", "rank"
     )
 
 
 def top_streets_by_year(tickets: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most ticketed street names of each year, compared exactly as stored."""
     return top_k(tickets, ["street_name"], k, by=["year"]).select(
         "year", "street_name", "n", "rank"
     )
@@ -97,20 +103,24 @@ def top_plates(tickets: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_code_body_state(tickets: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` commonest (code, body type, state) combinations over all years."""
     keys = ["violation_code", "vehicle_body_type", "registration_state"]
     return top_k(tickets, keys, k).select(*keys, "n", "rank")
 
 
 def top_make_code(tickets: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` commonest (make, code) pairs over all years."""
     keys = ["vehicle_make", "violation_code"]
     return top_k(tickets, keys, k).select(*keys, "n", "rank")
 
 
 def top_agencies(tickets: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` issuing agencies with most tickets over all years."""
     return top_k(tickets, ["issuing_agency"], k).select("issuing_agency", "n", "rank")
 
 
 def top_streets(tickets: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most ticketed street names over all years."""
     return top_k(tickets, ["street_name"], k).select("street_name", "n", "rank")
 
 
@@ -154,14 +164,17 @@ def top_descriptions(
 
 
 def street_code_counts(tickets: DataFrame) -> DataFrame:
+    """Tickets for every (street name, violation code) pair, no limit."""
     return group_count(tickets, ["street_name", "violation_code"])
 
 
 def precinct_counts(tickets: DataFrame) -> DataFrame:
+    """Tickets per violation precinct and year; 0 (unknown) is a precinct like any other."""
     return group_count(tickets, ["year", "violation_precinct"])
 
 
 def monthly_code_counts(tickets: DataFrame) -> DataFrame:
+    """Tickets per violation code in every month."""
     return group_count(tickets, ["year", "month", "violation_code"])
 
 
@@ -175,6 +188,7 @@ def weekday_profile(tickets: DataFrame) -> DataFrame:
 
 
 def weekday_hour_profile(tickets: DataFrame) -> DataFrame:
+    """Tickets by year, weekday and hour of day, for a weekly heat map; no-hour rows drop."""
     rows = tickets.filter(F.col("hour").isNotNull()).withColumn(
         "day_index", day_index(F.col("issued_on"))
     )
@@ -193,12 +207,14 @@ def hourly_profile(tickets: DataFrame) -> DataFrame:
 
 
 def daily_counts(tickets: DataFrame) -> DataFrame:
+    """Tickets per issue day (days without tickets are absent), and those with a number."""
     return tickets.groupBy("issued_on").agg(
         F.count(F.lit(1)).alias("n"), F.count("summons_number").alias("n_with_number")
     )
 
 
 def vehicle_age_at_issue(tickets: DataFrame) -> DataFrame:
+    """Vehicle age in the ticket's own year by year; unknown model years form a NULL group."""
     aged = tickets.withColumn("age", age_at_issue(F.col("year"), F.col("vehicle_year")))
     return group_count(aged, ["year", "age"])
 

@@ -23,6 +23,7 @@ CASES = {
         jobs.naive_bayes_county_parameters,
         models.NAIVE_BAYES_COUNTY_PARAMETERS_SQL,
     ),
+    "naive_bayes_county": (jobs.naive_bayes_county, models.NAIVE_BAYES_COUNTY_SQL),
 }
 
 
