@@ -71,3 +71,59 @@ def test_attach_index_splits_hot_values_without_losing_rows(spark):
     assert split.count() == whole.count() == 500
     assert sorted(split.collect()) == sorted(whole.collect())
     assert split.filter("plate = 'NOPLATE'").select("idx").distinct().first().idx == 0
+
+
+def _hour_rule(text):
+    if text is None or len(text) != 5 or text[4] not in "AP" or not text[:4].isdigit():
+        return None
+    hh, mm = int(text[:2]), int(text[2:4])
+    if not (1 <= hh <= 12 and 0 <= mm <= 59):
+        return None
+    return hh % 12 + (12 if text[4] == "P" else 0)
+
+
+def _date_rule(text):
+    import datetime as dt
+    import re
+
+    m = re.match(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", text or "")
+    if not m:
+        return None
+    try:
+        return dt.date(int(m.group(3)), int(m.group(1)), int(m.group(2)))
+    except ValueError:
+        return None
+
+
+clock_text = st.one_of(st.none(), st.text(alphabet="0123456789AP. ap", min_size=0, max_size=6))
+date_text = st.one_of(
+    st.none(),
+    st.builds(
+        lambda m, d, y, tail: f"{m}/{d}/{y}{tail}",
+        st.integers(0, 13).map(str) | st.sampled_from(["07", "7", "00", "123"]),
+        st.integers(0, 32).map(str) | st.sampled_from(["04", "4", "29", "31"]),
+        st.integers(1999, 2024).map(str) | st.sampled_from(["20211", "21", "2092"]),
+        st.sampled_from(["", " 12:00:00 AM", "x"]),
+    ),
+    st.text(alphabet="0123456789/- ", max_size=12),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(values=st.lists(clock_text, min_size=1, max_size=60))
+def test_clock_hour_matches_rule(spark, values):
+    from curbside.functions import clock_hour
+
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = [r[0] for r in df.select(clock_hour(F.col("t"))).collect()]
+    assert got == [_hour_rule(v) for v in values]
+
+
+@settings(max_examples=5, deadline=None)
+@given(values=st.lists(date_text, min_size=1, max_size=60))
+def test_issue_date_matches_rule(spark, values):
+    from curbside.functions import parse_issue_date
+
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = [r[0] for r in df.select(parse_issue_date(F.col("t"))).collect()]
+    assert got == [_date_rule(v) for v in values]
