@@ -139,3 +139,11 @@ def test_small_helpers(spark):
     out = date_parts(df, "d").select("year", "month", "day", to_int(F.col("s")).alias("i"),
                                       replace_sentinel(F.col("y"), 0, 2023).alias("y")).collect()
     assert [tuple(r) for r in out] == [(2021, 7, 4, 13, 2023), (None, None, None, None, None)]
+
+
+def test_command_line_lists_every_job():
+    from curbside.__main__ import available
+
+    names = available()
+    assert "parse_tickets" in names and "expired_share" in names and "compare_county_classifiers" in names
+    assert all(not n.startswith("_") for n in names)
