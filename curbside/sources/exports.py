@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 from curbside.schema import TICKET_COLUMNS, TICKET_FIELDS, snake_case
 
 
-def read_export(spark: SparkSession, path: str, fiscal_year: int) -> DataFrame:
-    """One headed CSV export (a file or a folder of files) as typed ticket records."""
+def read_export(
+    spark: SparkSession, path: str, fiscal_year: int, multi_line: bool = False
+) -> DataFrame:
+    """One headed CSV export (a file or a folder of files) as typed ticket records.
+    Files are split across tasks; pass ``multi_line=True`` only for exports whose quoted
+    fields contain line breaks, since such files must each be read by one task."""
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -46,9 +50,13 @@ def read_export(spark: SparkSession, path: str, fiscal_year: int) -> DataFrame:
     return raw.select(*columns)
 
 
-def read_exports(spark: SparkSession, exports: Mapping[int, str]) -> DataFrame:
+def read_exports(
+    spark: SparkSession, exports: Mapping[int, str], multi_line: bool = False
+) -> DataFrame:
     """Several exports, keyed by fiscal year, unioned by name with every record kept."""
-    frames = [read_export(spark, path, year) for year, path in sorted(exports.items())]
+    frames = [
+        read_export(spark, path, year, multi_line) for year, path in sorted(exports.items())
+    ]
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -69,6 +77,8 @@ def read_ticket_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*TICKET_COLUMNS)
 
 
-def ingest_exports(spark: SparkSession, exports: Mapping[int, str], table_path: str) -> DataFrame:
+def ingest_exports(
+    spark: SparkSession, exports: Mapping[int, str], table_path: str, multi_line: bool = False
+) -> DataFrame:
     """Load exports into the ticket table at ``table_path``; returns the whole table."""
-    return write_ticket_table(read_exports(spark, exports), table_path)
+    return write_ticket_table(read_exports(spark, exports, multi_line), table_path)

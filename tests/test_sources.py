@@ -53,3 +53,12 @@ def test_missing_columns_become_null(spark):
     df = read_export(spark, f"{base}/a.csv", 2020)
     row = df.first()
     assert row.summons_number == 5 and row.fiscal_year == 2020 and row.plate_id is None
+
+
+def test_line_breaks_inside_quoted_fields_need_multi_line(spark):
+    base = tempfile.mkdtemp(prefix="exports-", dir="/tmp")
+    # made-up export with a line break inside a quoted street name
+    _write_csv(f"{base}/a.csv", 'Summons Number,Street Name\n7,"FIRST\nSECOND"\n8,THIRD\n')
+    rows = sorted(read_export(spark, f"{base}/a.csv", 2021, multi_line=True).collect(),
+                  key=lambda r: r.summons_number)
+    assert [(r.summons_number, r.street_name) for r in rows] == [(7, "FIRST\nSECOND"), (8, "THIRD")]
