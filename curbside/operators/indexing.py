@@ -22,27 +22,14 @@ from curbside.operators.materialize import stage
 _LOW_BITS = 33
 
 
-def dense_frequency_index(
-    counts: DataFrame,
-    value_col: str,
-    count_col: str = "n",
-    group_cols: Sequence[str] = (),
-    index_col: str = "idx",
-) -> DataFrame:
-    """Number the rows of an aggregated table 0.. per group by descending ``count_col``,
-    ties by ascending ``value_col`` (byte order of UTF-8, which is code-point order).
-    ``group_cols`` must take few distinct values (such as column names): one row per
-    group is broadcast."""
-    group_cols = list(group_cols)
-    ordered = (
-        counts.orderBy(
-            *[F.col(g).asc_nulls_last() for g in group_cols],
-            F.col(count_col).desc(),
-            F.col(value_col).asc_nulls_last(),
-        )
-        .withColumn("_id", F.monotonically_increasing_id())
+def number_sorted(df: DataFrame, order, index_col: str = "_global") -> DataFrame:
+    """Number the rows of ``df`` 0, 1, ... in the order of ``order`` (Column list) with a
+    distributed sort and per-partition offsets; the sorted table is written once so
+    the numbers are fixed.  No task ever holds more than its own sorted range."""
+    ordered = stage(
+        df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()),
+        "sorted_index",
     )
-    ordered = stage(ordered, "frequency_index")
     ordered = ordered.withColumns(
         {
             "_part": F.shiftright(F.col("_id"), _LOW_BITS),
@@ -60,8 +47,32 @@ def dense_frequency_index(
             F.lit(0),
         ),
     ).select("_part", "_start")
-    numbered = ordered.join(F.broadcast(offsets), "_part").withColumn(
-        "_global", F.col("_start") + F.col("_pos")
+    return (
+        ordered.join(F.broadcast(offsets), "_part")
+        .withColumn(index_col, F.col("_start") + F.col("_pos"))
+        .drop("_id", "_part", "_pos", "_start")
+    )
+
+
+def dense_frequency_index(
+    counts: DataFrame,
+    value_col: str,
+    count_col: str = "n",
+    group_cols: Sequence[str] = (),
+    index_col: str = "idx",
+) -> DataFrame:
+    """Number the rows of an aggregated table 0.. per group by descending ``count_col``,
+    ties by ascending ``value_col`` (byte order of UTF-8, which is code-point order).
+    ``group_cols`` must take few distinct values (such as column names): one row per
+    group is broadcast."""
+    group_cols = list(group_cols)
+    numbered = number_sorted(
+        counts,
+        [
+            *[F.col(g).asc_nulls_last() for g in group_cols],
+            F.col(count_col).desc(),
+            F.col(value_col).asc_nulls_last(),
+        ],
     )
     if group_cols:
         # One row per group; callers group by a handful of values such as column names.
@@ -71,7 +82,7 @@ def dense_frequency_index(
         numbered = numbered.withColumn("_first", F.lit(0))
     return numbered.withColumn(
         index_col, (F.col("_global") - F.col("_first")).cast("int")
-    ).drop("_id", "_part", "_pos", "_start", "_global", "_first")
+    ).drop("_global", "_first")
 
 
 def frequency_index(df: DataFrame, column: str, index_col: str = "idx") -> DataFrame:

@@ -26,6 +26,7 @@ from curbside.operators.aggregate import (
     share_of_top_k,
     top_k,
 )
+from curbside.operators.indexing import number_sorted
 from curbside.operators.joins import join_small
 from curbside.plans.tickets import ANALYSED_YEARS, PARSED_SUMMONSES_SQL
 
@@ -145,14 +146,14 @@ def top_descriptions(
     number is among the ``m`` lowest distinct numbers of that export count."""
     export = summonses.filter(F.col("fiscal_year") == fiscal_year)
     if sample is not None:
-        lowest = (
-            export.select("summons_number")
-            .filter(F.col("summons_number").isNotNull())
-            .distinct()
-            .orderBy("summons_number")
-            .limit(sample)
+        # The cutoff is the sample-th smallest distinct number, found by numbering the
+        # distinct numbers with a distributed sort rather than merging every task's
+        # lowest ``sample`` numbers in one task.
+        numbers = (
+            export.select("summons_number").filter(F.col("summons_number").isNotNull()).distinct()
         )
-        cutoff = lowest.agg(F.max("summons_number")).scalar()
+        numbered = number_sorted(numbers, [F.col("summons_number")], "position")
+        cutoff = numbered.filter(F.col("position") < sample).agg(F.max("summons_number")).scalar()
         export = export.filter(F.col("summons_number") <= cutoff)
     rows = export.filter(F.col("violation_description").isNotNull())
     return top_k(rows, ["violation_description"], k, counted="summons_number").select(

@@ -127,3 +127,13 @@ def test_issue_date_matches_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(parse_issue_date(F.col("t"))).collect()]
     assert got == [_date_rule(v) for v in values]
+
+
+def test_number_sorted_is_a_dense_order(spark):
+    from curbside.operators.indexing import number_sorted
+
+    values = [(v,) for v in range(5000, 0, -3)]
+    df = spark.createDataFrame(values, "v long").repartition(6)
+    got = sorted((r._global, r.v) for r in number_sorted(df, [F.col("v")]).collect())
+    assert [g for g, _ in got] == list(range(len(values)))
+    assert [v for _, v in got] == sorted(v for (v,) in values)
