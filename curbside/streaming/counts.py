@@ -9,7 +9,8 @@ The counts are a streaming aggregation in update mode (map-side partial counts,
 the state store).  Each micro-batch's updated counts are written to their own
 ``batch_id=<n>`` folder, replacing that folder if the batch is replayed after a
 failure, so restarts never double count; the current count of a key is the largest it
-has reached.  The state holds one entry per hour (or per day and precinct), a key
+has reached.  Each key also carries its latest arrival, so ``closed_counts`` can give
+only the keys whose close time the arrivals have passed: their counts are final.  The state holds one entry per hour (or per day and precinct), a key
 space that grows with the calendar, not with the number of records.
 """
 
@@ -69,7 +70,7 @@ def run_running_counts(
     """Count ``events`` per ``keys`` and write every micro-batch's updated counts."""
     query = (
         events.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("last_arrival"))
         .writeStream.outputMode("update")
         .foreachBatch(_write_updates(out_path))
         .option("checkpointLocation", checkpoint)
@@ -84,6 +85,31 @@ def current_counts(spark: SparkSession, out_path: str, keys: Sequence[str]) -> D
     return spark.read.parquet(out_path).groupBy(*keys).agg(F.max("n").alias("n"))
 
 
+def hour_close_time(allowed_hours: int = 48):
+    """When an hour closes: its end plus the allowed lateness."""
+    return F.col("issued_on").cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.col("hour") + 1 + allowed_hours
+    )
+
+
+def day_close_time(allowed_days: int = 7):
+    """When a day closes: the midnight after it plus the allowed lateness."""
+    return F.date_add(F.col("issued_on"), 1 + allowed_days).cast("timestamp_ntz")
+
+
+def closed_counts(spark: SparkSession, out_path: str, keys: Sequence[str], close_time) -> DataFrame:
+    """Final counts only: keys whose close time is not after the latest arrival
+    processed so far.  Arrivals come in ``received_at`` order and a record counts only
+    before its key closes, so no later record can change these counts."""
+    written = spark.read.parquet(out_path)
+    clock = written.agg(F.max("last_arrival")).scalar()
+    return (
+        written.groupBy(*keys)
+        .agg(F.max("n").alias("n"))
+        .filter(close_time <= clock)
+    )
+
+
 def stream_hourly_counts(
     spark: SparkSession, source: str, out_path: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
