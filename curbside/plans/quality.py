@@ -378,7 +378,7 @@ def restatement_field_changes(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("versions"),
         F.max(F.struct("received_at", "fiscal_year")).getField("fiscal_year").alias("fiscal_year"),
         *[
-            F.count_distinct(F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))).alias(c)
+            F.count_distinct(F.struct(F.col(c))).alias(c)
             for c in RESTATED_FIELDS
         ],
     ).filter(F.col("versions") > 1)
