@@ -57,11 +57,13 @@ def with_row_id(df: DataFrame, name: str = "id") -> DataFrame:
 def join_calendar(
     df: DataFrame, date_col: str, calendar: DataFrame, how: str = "left", holiday_col: str = "holiday"
 ) -> DataFrame:
-    """Join each row to the calendar entry of its date.  The calendar is broadcast when
-    its size check passes, so the large side is not shuffled."""
-    side = calendar.select(F.col(holiday_col).alias(date_col), *[
-        c for c in calendar.columns if c != holiday_col
-    ]).withColumn(holiday_col, F.col(date_col))
+    """Join each row to the calendar entry of its date (one entry per date, so rows are
+    never repeated).  The calendar is broadcast when its size check passes, so the
+    large side is not shuffled."""
+    side = (
+        calendar.withColumn(date_col, F.col(holiday_col))
+        .dropDuplicates([date_col])
+    )
     return join_small(df, side, on=date_col, how=how)
 
 
