@@ -35,10 +35,12 @@ class Rule:
 
 
 def load_rules(rules: DataFrame, preset: str) -> list[Rule]:
-    """The rules of one preset, in step order."""
+    """The rules of one preset, in step order; a step listed more than once is a copy
+    and runs once."""
     rows = (
         rules.filter(F.col("preset") == preset)
         .select("step", "action", "pattern", "replacement", "whole_value")
+        .dropDuplicates(["step"])
         .orderBy("step")
         .limit(MAX_RULES + 1)
         .collect()

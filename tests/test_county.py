@@ -152,3 +152,17 @@ def test_feature_importance_names_and_sums(spark):
     # the precinct carries the county, so it is the single most important feature
     tree = max(by_model["decision_tree"], key=lambda r: r.importance)
     assert tree.name == "issuer_precinct"
+
+
+def test_repeated_rule_rows_run_once(spark):
+    from curbside.functions.rules import load_rules
+
+    # made-up rule table where a non-idempotent substring step is listed twice
+    rows = [("p", 1, "replace", "QN", "Q", False), ("p", 1, "replace", "QN", "Q", False)]
+    rules = spark.createDataFrame(
+        rows, "preset string, step int, action string, pattern string, replacement string, whole_value boolean"
+    )
+    loaded = load_rules(rules, "p")
+    assert len(loaded) == 1
+    df = spark.createDataFrame([("QNN",)], "c string")
+    assert df.select(apply_rules(F.col("c"), loaded)).first()[0] == "QN"
