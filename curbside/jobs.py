@@ -192,6 +192,15 @@ def county_model_feature_importance(spark: SparkSession, tables_dir: str) -> Dat
     return models.feature_importance(features, models.feature_names(encoding))
 
 
+def county_model_temporal_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four county models fitted on 2020-2021 tickets and scored on 2022 tickets,
+    with the majority-class baseline, to see whether they carry across years."""
+    training = county.county_training_set(
+        _tickets(spark, tables_dir), tables.county_rules(spark, tables_dir), carry=("year",)
+    )
+    return models.temporal_holdout(training, test_years=(2022,))
+
+
 def clean_county_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return county.clean_county_labels(
         _tickets(spark, tables_dir), tables.county_rules(spark, tables_dir)

@@ -52,14 +52,17 @@ def county_rule_comparison(tickets: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def county_training_set(tickets: DataFrame, rules: DataFrame) -> DataFrame:
+def county_training_set(
+    tickets: DataFrame, rules: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Cleaned tickets with every feature source present, labelled with ``target``: the
     frequency rank of the county among these rows (0 the commonest, ties by text).
     The cleaned seven-column rows are written once, so ranking the counties, labelling
-    and any later encoding read that narrow table instead of the raw records."""
+    and any later encoding read that narrow table instead of the raw records.
+    ``carry`` names extra ticket columns to keep, such as ``year``."""
     rows = stage(
         with_clean_county(tickets, rules)
-        .select("summons_number", *FEATURE_SOURCE_COLUMNS, "county")
+        .select("summons_number", *FEATURE_SOURCE_COLUMNS, "county", *carry)
         .na.drop(subset=[*FEATURE_SOURCE_COLUMNS, "county"]),
         "county_rows",
     )
@@ -67,7 +70,7 @@ def county_training_set(tickets: DataFrame, rules: DataFrame) -> DataFrame:
         F.col("value").alias("county"), "target"
     )
     labelled = attach_index(rows, labels, "county", "target", labels.count(), BROADCAST_ROW_LIMIT)
-    return labelled.select(*TRAINING_COLUMNS)
+    return labelled.select(*TRAINING_COLUMNS, *carry)
 
 
 def precinct_county_mode(tickets: DataFrame, rules: DataFrame) -> DataFrame:

@@ -166,3 +166,12 @@ def test_repeated_rule_rows_run_once(spark):
     assert len(loaded) == 1
     df = spark.createDataFrame([("QNN",)], "c string")
     assert df.select(apply_rules(F.col("c"), loaded)).first()[0] == "QN"
+
+
+def test_temporal_holdout_scores_2022_with_models_fitted_on_earlier_years(spark):
+    out = {r.model: r for r in jobs.county_model_temporal_holdout(spark, data_dir("sf0.01")).collect()}
+    assert set(out) == {"RandomForestClassifier", "DecisionTreeClassifier", "NaiveBayes", "OneVsRest"}
+    first = next(iter(out.values()))
+    assert first.test_rows > 0 and 0 < first.majority_share <= 1
+    assert all(0 <= r.accuracy <= 1 for r in out.values())
+    assert out["DecisionTreeClassifier"].accuracy > first.majority_share
