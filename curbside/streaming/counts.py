@@ -10,7 +10,10 @@ the state store).  Each micro-batch's updated counts are written to their own
 ``batch_id=<n>`` folder, replacing that folder if the batch is replayed after a
 failure, so restarts never double count; the current count of a key is the largest it
 has reached.  Each key also carries its latest arrival, so ``closed_counts`` can give
-only the keys whose close time the arrivals have passed: their counts are final.  The state holds one entry per hour (or per day and precinct), a key
+only the keys whose close time the arrivals have passed: their counts are final.
+On a long-running stream the per-batch folders accumulate; readers that run often
+should write ``current_counts`` to a table of their own now and then, or read only
+the folders of recent batches together with such a snapshot.  The state holds one entry per hour (or per day and precinct), a key
 space that grows with the calendar, not with the number of records.
 """
 
