@@ -175,3 +175,16 @@ def test_temporal_holdout_scores_2022_with_models_fitted_on_earlier_years(spark)
     assert first.test_rows > 0 and 0 < first.majority_share <= 1
     assert all(0 <= r.accuracy <= 1 for r in out.values())
     assert out["DecisionTreeClassifier"].accuracy > first.majority_share
+
+
+def test_accuracy_matches_spark_evaluator(spark, prediction_table):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    ours = {r.model: r.accuracy for r in models.accuracies(prediction_table).collect()}
+    for column, name in models.MODEL_COLUMNS.items():
+        scored = prediction_table.select(
+            F.col("target").cast("double").alias("label"),
+            F.col(column).cast("double").alias("prediction"),
+        )
+        theirs = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
+        assert abs(ours[name] - theirs) < 1e-12
