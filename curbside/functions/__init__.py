@@ -2,12 +2,10 @@
 
 from curbside.functions.dates import (
     clock_hour,
-    date_parts,
     day_index,
     expiry_as_written,
     parse_compact_date,
     parse_issue_date,
-    to_int,
     weekday_name,
 )
 from curbside.functions.vehicles import age_at_issue, age_from_fixed_year, replace_sentinel
@@ -16,12 +14,10 @@ __all__ = [
     "age_at_issue",
     "age_from_fixed_year",
     "clock_hour",
-    "date_parts",
     "day_index",
     "expiry_as_written",
     "parse_compact_date",
     "parse_issue_date",
     "replace_sentinel",
-    "to_int",
     "weekday_name",
 ]

@@ -68,16 +68,3 @@ def weekday_name(d: Column) -> Column:
 def day_index(d: Column) -> Column:
     """Weekday number, 1 for Monday to 7 for Sunday."""
     return (F.weekday(d) + 1).cast("int")
-
-
-def date_parts(df, date_col: str, prefix: str = ""):
-    """Add ``year``, ``month`` and ``day`` (day of month) of a date column."""
-    d = F.col(date_col)
-    return df.withColumns(
-        {f"{prefix}year": F.year(d), f"{prefix}month": F.month(d), f"{prefix}day": F.dayofmonth(d)}
-    )
-
-
-def to_int(c: Column) -> Column:
-    """Integer value of text or a number; text that is not an integer gives NULL."""
-    return c.try_cast("int")

@@ -21,9 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest rule table accepted; rules are compiled into one expression.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -42,11 +39,8 @@ def load_rules(rules: DataFrame, preset: str) -> list[Rule]:
         .select("step", "action", "pattern", "replacement", "whole_value")
         .dropDuplicates(["step"])
         .orderBy("step")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules in preset {preset!r}")
     return [Rule(r.step, r.action, r.pattern, r.replacement, bool(r.whole_value)) for r in rows]
 
 

@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators.materialize import write_table
-from curbside.plans import annual, approx, correlation, county, models, quality, reports
+from curbside.plans import (
+    annual,
+    approx,
+    correlation,
+    county,
+    enforcement,
+    models,
+    quality,
+    reports,
+)
 from curbside.plans.tickets import PARSED_COLUMNS, parse_tickets, write_tickets
 from curbside.sources import tables
 from curbside.workspace import new_run_dir
@@ -349,3 +358,19 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restatement_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.restatement_field_changes(tables.summonses(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- enforcement
+
+
+def plates_ticketed_every_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enforcement.plates_ticketed_every_year(_tickets(spark, tables_dir))
+
+
+def fines_by_precinct_and_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    schedule = tables.read_table(spark, tables_dir, "fine_schedule")
+    return enforcement.fines_by_precinct_and_code(tables.summonses(spark, tables_dir), schedule)
+
+
+def standardize_street_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enforcement.standardize_street_names(_tickets(spark, tables_dir))

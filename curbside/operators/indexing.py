@@ -130,17 +130,25 @@ def attach_index(
     """Inner-join ``rows`` to a frequency dictionary (``key``, ``index_col``) of ``size``
     entries, replacing nothing else.
 
-    A dictionary of at most ``broadcast_limit`` entries is broadcast.  A larger one is
-    split by rank: its ``hot`` most frequent entries (ranks below ``hot``) are
-    broadcast, and only rows of rarer values take part in a shuffled join with the
-    rest.  Because the dictionary is ordered by frequency, no value left for the
-    shuffle holds more rows than the ``hot``-th commonest value, so a placeholder that
-    carries a third of all rows never lands in one task."""
+    A dictionary of at most ``broadcast_limit`` entries is broadcast.  Of a larger one only
+    the ``hot`` most frequent entries are, and rows of rarer values find theirs in a
+    shuffled join.  The rows of frequent values pass through that join too, under keys of
+    their own that match nothing, so the table is read once and a placeholder that carries
+    a third of all rows is spread over all tasks."""
     pairs = dictionary.select(key, index_col)
     if size <= broadcast_limit:
         return rows.join(F.broadcast(pairs), on=key)
-    hot_pairs = F.broadcast(pairs.filter(F.col(index_col) < hot))
-    cold_pairs = pairs.filter(F.col(index_col) >= hot)
-    frequent = rows.join(hot_pairs, on=key)
-    rare = rows.join(hot_pairs.select(key), on=key, how="left_anti").join(cold_pairs, on=key)
-    return frequent.unionByName(rare)
+    frequent = pairs.filter(F.col(index_col) < hot).withColumnRenamed(index_col, "_hot")
+    rare = pairs.filter(F.col(index_col) >= hot).select(
+        F.concat(F.lit("c:"), F.col(key).cast("string")).alias("_key"), index_col
+    )
+    known = rows.join(F.broadcast(frequent), on=key, how="left")
+    spread = F.concat(F.lit("h:"), F.xxhash64(*rows.columns).cast("string"))
+    own = F.when(F.col("_hot").isNull(), F.concat(F.lit("c:"), F.col(key).cast("string")))
+    return (
+        known.withColumn("_key", F.coalesce(own, spread))
+        .join(rare, "_key", "left")
+        .withColumn(index_col, F.coalesce("_hot", index_col))
+        .filter(F.col(index_col).isNotNull())
+        .drop("_key", "_hot")
+    )

@@ -74,9 +74,13 @@ def passed_records(spark, path: str) -> DataFrame:
 
 
 def distinct_versions(records: DataFrame) -> DataFrame:
-    """Distinct records with a summons number and how many copies of each arrived."""
+    """Distinct records with a summons number and how many copies of each arrived.
+
+    The rows are dealt out by summons number first, which also serves every later step
+    that groups by it: they are shuffled once."""
     return (
         records.filter(F.col("summons_number").isNotNull())
+        .repartition("summons_number")
         .groupBy(*records.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
@@ -106,22 +110,23 @@ def _latest_order(columns: list[str]) -> list[str]:
     return ["received_at", "fiscal_year", *rest]
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """One row per summons number from a table of distinct records: the latest version
-    and ``versions``, the number of distinct records carrying that number."""
-    columns = [c for c in versions.columns if c not in ("copies", "bucket")]
-    order = _latest_order(columns)
-    best = F.max(F.struct(*[F.col(c) for c in order]))
-    return (
-        versions.groupBy("summons_number")
-        .agg(best.alias("_latest"), F.count(F.lit(1)).alias("versions"))
-        .select("summons_number", *[F.col(f"_latest.{c}").alias(c) for c in order], "versions")
-        .select(*columns, "versions")
+def mark_latest(records: DataFrame) -> DataFrame:
+    """Distinct records with ``versions``, the number of distinct records that carry the
+    summons number, and ``is_current`` for the latest of them."""
+    versions = distinct_versions(records).drop("copies")
+    number = Window.partitionBy("summons_number")
+    latest_first = number.orderBy(*[F.col(c).desc_nulls_last() for c in _latest_order(records.columns)])
+    return versions.withColumns(
+        {
+            "versions": F.count(F.lit(1)).over(number),
+            "is_current": F.row_number().over(latest_first) == 1,
+        }
     )
 
 
 def latest_ticket_versions(records: DataFrame) -> DataFrame:
-    return latest_versions(distinct_versions(records).drop("copies"))
+    """One row per summons number: its latest record and how many versions it has."""
+    return mark_latest(records).filter("is_current").drop("is_current")
 
 
 def _bucket(buckets: int) -> Column:
@@ -129,37 +134,28 @@ def _bucket(buckets: int) -> Column:
 
 
 def upsert_latest(records: DataFrame, table_dir: str, buckets: int | None = None) -> DataFrame:
-    """Apply newly arrived records to the current-tickets table under ``table_dir`` and
-    return the current table.
-
-    Two tables are kept, both partitioned by a hash bucket of the summons number:
-    ``versions`` (every distinct record seen) and ``current`` (one latest row per
-    number).  Only the buckets the arrivals touch are recomputed and replaced, with
-    dynamic partition overwrite; the recomputed buckets are first written to a staging
-    folder so the write never reads the files it replaces.  Applying arrivals in any number of steps
-    gives the same table as one run over all records.  ``buckets`` defaults to the
-    session's shuffle partition count, so it grows with the cluster; each bucket is
-    written by one task as one file.
+    """Apply newly arrived records to the ticket table under ``table_dir`` and return its
+    current rows.
+
+    One table holds every distinct record seen, with its number of versions and whether it
+    is current, partitioned by a hash bucket of the summons number.  Only the buckets that
+    the arrivals touch are read, recomputed and replaced, in one write each, so a run that
+    stops leaves no bucket between two states.  The new buckets are staged first, as a write
+    must not read the files it replaces.  Applying arrivals in any number of steps gives the
+    same table as one run over all records.  ``buckets`` defaults to the session's shuffle
+    partition count when the table is first written.
     """
     spark = records.sparkSession
-    versions_path = os.path.join(table_dir, "versions")
-    current_path = os.path.join(table_dir, "current")
+    path = os.path.join(table_dir, "versions")
     buckets = _bucket_count(spark, os.path.join(table_dir, "bucket_count"), buckets)
-    arrivals = (
-        records.filter(F.col("summons_number").isNotNull())
-        .dropDuplicates()
-        .withColumn("bucket", _bucket(buckets))
-    )
-    if _exists(spark, versions_path):
-        touched = arrivals.select("bucket").distinct()
-        earlier = spark.read.parquet(versions_path).join(touched, "bucket", "left_semi")
-        merged = stage(earlier.unionByName(arrivals).dropDuplicates(), "upsert_versions")
-    else:
-        merged = stage(arrivals, "upsert_versions")
-    _overwrite_buckets(merged, versions_path, buckets)
-    current = latest_versions(merged).withColumn("bucket", _bucket(buckets))
-    _overwrite_buckets(current, current_path, buckets)
-    return spark.read.parquet(current_path).drop("bucket")
+    arrivals = records.filter(F.col("summons_number").isNotNull())
+    if _exists(spark, path):
+        touched = [row[0] for row in arrivals.select(_bucket(buckets)).distinct().collect()]
+        earlier = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
+        arrivals = arrivals.unionByName(earlier.select(*records.columns))
+    merged = mark_latest(arrivals).withColumn("bucket", _bucket(buckets))
+    _overwrite_buckets(stage(merged, "upsert_versions"), path)
+    return spark.read.parquet(path).filter("is_current").drop("is_current", "bucket")
 
 
 def _bucket_count(spark, path: str, requested: int | None) -> int:
@@ -172,7 +168,7 @@ def _bucket_count(spark, path: str, requested: int | None) -> int:
     return buckets
 
 
-def _overwrite_buckets(df: DataFrame, path: str, buckets: int) -> None:
+def _overwrite_buckets(df: DataFrame, path: str) -> None:
     """Write by bucket, one task per bucket; the rebalance hint lets adaptive execution
     split a bucket that is much larger than the others into several files."""
     (
@@ -228,11 +224,13 @@ def column_null_profile(records: DataFrame) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    return per_value.groupBy("column_name").agg(
+    counted = per_value.groupBy("column_name").agg(
         F.sum("c").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("c"))), F.lit(0)).alias("nulls"),
+        F.sum(F.when(F.col("value").isNull(), F.col("c"))).alias("nulls"),
         F.count("value").alias("distinct_values"),
     )
+    names = records.sparkSession.createDataFrame([(c,) for c in records.columns], "column_name string")
+    return names.join(counted, "column_name", "left").fillna(0)
 
 
 # The eleven categorical ticket columns, in the order the correlation features list them.
@@ -325,29 +323,29 @@ CATEGORY_INDEX_DICTIONARY_SQL = "\nUNION ALL\n".join(
 
 # ---------------------------------------------------------------- arrival delay and restatements
 
-# Upper bounds, in hours, of the arrival-delay buckets, with the label of each bucket.
+# Upper bounds, in days, of the arrival-delay buckets, with the label of each bucket.
 DELAY_BUCKETS = [
     (0, "before issue"),
-    (24, "within 1 day"),
-    (24 * 7, "1-7 days"),
-    (24 * 30, "7-30 days"),
-    (24 * 365, "30-365 days"),
+    (1, "within 1 day"),
+    (7, "1-7 days"),
+    (30, "7-30 days"),
+    (365, "30-365 days"),
 ]
 LAST_DELAY_BUCKET = "over 365 days"
 
 
 def late_arrival_profile(records: DataFrame) -> DataFrame:
     """Per export fiscal year and delay bucket: records, and the share of the export.
-    The delay is ``received_at`` minus the parsed issue date at midnight; records
-    whose issue date does not parse form the bucket ``unknown``."""
-    issued = parse_issue_date(F.col("issue_date")).cast("timestamp_ntz")
-    hours = (F.unix_micros(F.col("received_at").cast("timestamp")) -
-             F.unix_micros(issued.cast("timestamp"))) / 3_600_000_000
+    The delay is ``received_at`` minus the parsed issue date at midnight, in whole days and
+    the same in every session time zone; records whose issue date does not parse form the
+    bucket ``unknown``."""
+    issued = parse_issue_date(F.col("issue_date"))
+    days = F.datediff(F.col("received_at").cast("date"), issued)
     bucket = F.when(issued.isNull(), F.lit("unknown"))
     order = F.when(issued.isNull(), F.lit(len(DELAY_BUCKETS) + 1))
     for i, (limit, label) in enumerate(DELAY_BUCKETS):
-        bucket = bucket.when(hours < limit, F.lit(label))
-        order = order.when(hours < limit, F.lit(i))
+        bucket = bucket.when(days < limit, F.lit(label))
+        order = order.when(days < limit, F.lit(i))
     bucket = bucket.otherwise(F.lit(LAST_DELAY_BUCKET))
     order = order.otherwise(F.lit(len(DELAY_BUCKETS)))
     counts = records.groupBy(
@@ -378,12 +376,12 @@ def restatement_field_changes(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("versions"),
         F.max(F.struct("received_at", "fiscal_year")).getField("fiscal_year").alias("fiscal_year"),
         *[
-            F.count_distinct(F.struct(F.col(c))).alias(c)
+            (F.min(F.struct(c)) != F.max(F.struct(c))).alias(c)
             for c in RESTATED_FIELDS
         ],
     ).filter(F.col("versions") > 1)
     changed = F.array(
-        *[F.struct(F.lit(c).alias("field"), (F.col(c) > 1).alias("changed")) for c in RESTATED_FIELDS]
+        *[F.struct(F.lit(c).alias("field"), F.col(c).alias("changed")) for c in RESTATED_FIELDS]
     )
     return (
         per_number.select("fiscal_year", F.inline(changed))

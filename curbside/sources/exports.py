@@ -22,17 +22,25 @@ from pyspark.sql import functions as F
 from curbside.schema import TICKET_COLUMNS, TICKET_FIELDS, snake_case
 
 
+# What a quoted empty field is read as, to tell it from a missing one; two characters of
+# Unicode's private use area, which no export text uses.
+_EMPTY = "\ue000\ue001"
+
+
 def read_export(
-    spark: SparkSession, path: str, fiscal_year: int, multi_line: bool = False
+    spark: SparkSession, path: str, fiscal_year: int, multi_line: bool = True
 ) -> DataFrame:
     """One headed CSV export (a file or a folder of files) as typed ticket records.
-    Files are split across tasks; pass ``multi_line=True`` only for exports whose quoted
-    fields contain line breaks, since such files must each be read by one task."""
+
+    Quoted fields may hold quotes (doubled), line breaks or nothing; an unquoted empty
+    field is NULL.  Each file is read by one task, so keep large exports as many files, or
+    pass ``multi_line=False`` for exports known to hold no line breaks inside a field."""
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", multi_line)
         .option("escape", '"')
+        .option("emptyValue", _EMPTY)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
@@ -44,14 +52,16 @@ def read_export(
         if name == "fiscal_year":
             columns.append(F.lit(int(fiscal_year)).cast(dtype).alias(name))
         elif name in by_name:
-            columns.append(F.col(f"`{by_name[name]}`").try_cast(dtype).alias(name))
+            field = F.col(f"`{by_name[name]}`")
+            field = F.when(field == _EMPTY, F.lit("")).otherwise(field)
+            columns.append(field.try_cast(dtype).alias(name))
         else:
             columns.append(F.lit(None).cast(dtype).alias(name))
     return raw.select(*columns)
 
 
 def read_exports(
-    spark: SparkSession, exports: Mapping[int, str], multi_line: bool = False
+    spark: SparkSession, exports: Mapping[int, str], multi_line: bool = True
 ) -> DataFrame:
     """Several exports, keyed by fiscal year, unioned by name with every record kept."""
     frames = [
@@ -78,7 +88,7 @@ def read_ticket_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def ingest_exports(
-    spark: SparkSession, exports: Mapping[int, str], table_path: str, multi_line: bool = False
+    spark: SparkSession, exports: Mapping[int, str], table_path: str, multi_line: bool = True
 ) -> DataFrame:
     """Load exports into the ticket table at ``table_path``; returns the whole table."""
     return write_ticket_table(read_exports(spark, exports, multi_line), table_path)

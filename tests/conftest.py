@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("summonses", "holidays", "county_rules")
+TABLES = ("summonses", "holidays", "county_rules", "fine_schedule")
 
 
 def data_dir(name: str) -> str:

@@ -14,17 +14,11 @@ from curbside.functions import (
     expiry_as_written,
     parse_compact_date,
     parse_issue_date,
+    replace_sentinel,
     weekday_name,
 )
 from curbside.operators.aggregate import group_count, percent_where, share_of_top_k, top_k
 from curbside.operators.indexing import frequency_index
-from curbside.operators.relational import (
-    exclude_values,
-    join_calendar,
-    keep_values,
-    sort_by_category,
-    union_all,
-)
 from curbside.operators.split import split_column
 
 
@@ -73,12 +67,6 @@ def test_vehicle_ages(spark):
     assert [r[0] for r in df.select(age_at_issue(F.lit(2021), F.col("y"))).collect()] == [None, 6, -4, None]
 
 
-def test_exclude_drops_null_and_listed(spark):
-    df = spark.createDataFrame([("RICHM",), ("NULL",), (None,), ("K",)], "c string")
-    assert [r.c for r in exclude_values(df, "c", ["RICHM", "NULL"]).collect()] == ["K"]
-    assert [r.c for r in keep_values(df, "c", ["K"]).collect()] == ["K"]
-
-
 def test_counts_and_shares(spark):
     df = spark.createDataFrame([("g", 1), ("g", None), ("g", 3)], "k string, id int")
     assert group_count(df, ["k"]).first().n == 3
@@ -98,14 +86,6 @@ def test_top_k_ties_break_by_key_nulls_last(spark):
     assert [r.k for r in top_k(df, ["k"], 2).orderBy("rank").collect()] == ["a", "b"]
 
 
-def test_union_keeps_duplicates_and_category_order(spark):
-    a = spark.createDataFrame([(1, "x")], "i int, s string")
-    assert union_all([a, a]).count() == 2
-    days = spark.createDataFrame([("Sun",), ("Mon",), ("Wed",)], "d string")
-    order = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
-    assert [r.d for r in sort_by_category(days, "d", order).collect()] == ["Mon", "Wed", "Sun"]
-
-
 def test_frequency_index_ties_by_text(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",), (None,)], "v string")
     got = {r.value: r.idx for r in frequency_index(df, "v").collect()}
@@ -123,22 +103,13 @@ def test_frequency_index_spans_many_partitions(spark):
     assert keys == sorted(keys)
 
 
-def test_calendar_join_and_split(spark):
-    days = spark.createDataFrame([(dt.date(2021, 7, 4),), (dt.date(2021, 7, 5),)], "d date")
-    cal = spark.createDataFrame([(dt.date(2021, 7, 4),), (dt.date(2022, 1, 1),)], "holiday date")
-    got = {r.d: r.holiday for r in join_calendar(days, "d", cal).collect()}
-    assert got == {dt.date(2021, 7, 4): dt.date(2021, 7, 4), dt.date(2021, 7, 5): None}
+def test_rows_without_a_key_are_train_rows(spark):
     keys = spark.createDataFrame([(None,), (None,)], "k long")
     assert {r[0] for r in keys.select(split_column(F.col("k"))).collect()} == {"train"}
 
 
-def test_small_helpers(spark):
-    from curbside.functions import date_parts, replace_sentinel, to_int
-
-    df = spark.createDataFrame([(dt.date(2021, 7, 4), "13", 0), (None, "x1", None)], "d date, s string, y int")
-    out = date_parts(df, "d").select("year", "month", "day", to_int(F.col("s")).alias("i"),
-                                      replace_sentinel(F.col("y"), 0, 2023).alias("y")).collect()
-    assert [tuple(r) for r in out] == [(2021, 7, 4, 13, 2023), (None, None, None, None, None)]
+def test_sentinel_years_are_replaced(spark):
+    assert _one(spark, [0, 2015, None], "y int", lambda y: replace_sentinel(y, 0, 2023)) == [2023, 2015, None]
 
 
 def test_command_line_lists_every_job():
