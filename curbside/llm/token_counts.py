@@ -9,8 +9,10 @@ end-of-text mark hold no white space and stay whole.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,11 +23,21 @@ from curbside.llm.batches import row_slices
 #: Unicode white space, as the vocabulary's splitting rule has it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PART = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 256 << 10
 #: Distinct parts a task remembers before it starts anew.
 REMEMBERED = 400_000
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str):
+    """The tokenizer of this Python process; Spark runs the tasks side by side, so it uses no
+    threads of its own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
+
+
 def encode_lengths(tokenizer, parts: list[str]) -> Iterator[int]:
     """Tokens of each part, encoded about ``BATCH_BYTES`` at a time."""
     for batch in row_slices(pa.array(parts, pa.string()), BATCH_BYTES):
@@ -42,9 +54,7 @@ def count_tokens(text: Column, tokenizer_json: str) -> Column:
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer = _tokenizer(tokenizer_json)
         known: dict[str, int] = {}
         for texts in batches:
             counts: list[int] = []
