@@ -26,9 +26,9 @@ from curbside.llm.batches import row_slices
 SPACE = "▁"  # stands for a space in pieces
 #: Marks where a word begins, and where one ends in the index; the latter is no part of UTF-8.
 BEGIN, END = "\0", b"\xff"
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 #: Bytes of distinct words indexed at once, and distinct words a task remembers.
-INDEX_BYTES = 512 << 10
+INDEX_BYTES = 256 << 10
 REMEMBERED = 500_000
 #: Leading bytes by which suffixes are sorted; longer pieces are compared in full.
 KEY = 8
