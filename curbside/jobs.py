@@ -7,12 +7,16 @@ in a fresh folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.operators.materialize import write_table
+from curbside.operators.materialize import stage, write_table
 from curbside.plans import (
     annual,
     approx,
+    association,
+    completion,
     correlation,
     county,
     enforcement,
@@ -284,6 +288,18 @@ def compare_county_classifiers(spark: SparkSession, tables_dir: str) -> DataFram
     return models.accuracies(_prediction_table(spark, tables_dir))
 
 
+def complete_ticket_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save a county model, then write all tickets with a county: the recorded one
+    where it is usable, else a predicted one."""
+    run = new_run_dir(spark, "completed_counties")
+    rules = tables.county_rules(spark, tables_dir)
+    tickets = stage(_tickets(spark, tables_dir).select(*completion.TICKET_COLUMNS), "ticket_counties")
+    model = completion.fit_county_model(county.county_training_set(tickets, rules))
+    if model:
+        model.save(os.path.join(run, "model"))
+    return write_table(completion.complete_counties(tickets, rules, model), os.path.join(run, "tickets"))
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -328,6 +344,10 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation.correlation_matrix(tables.summonses(spark, tables_dir))
 
 
+def category_association_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return association.category_association_matrix(tables.summonses(spark, tables_dir))
+
+
 def approx_distinct_plates_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_plates_by_year(_tickets(spark, tables_dir))
 
