@@ -18,11 +18,14 @@ def _point_to_least(links: DataFrame, both_ways: bool) -> DataFrame:
 
     Both ways, a node gathers all neighbours and passes on the larger ones; else it gathers
     only the smaller ones and passes on them and itself.
+
+    The least neighbours are written before the join: only a join of two plain shuffles can
+    have a node with very many links split over several tasks.
     """
     down = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
     around = down.union(down.select(F.col("other"), F.col("node"))) if both_ways else down
     least = around.groupBy("node").agg(F.min("other").alias("least"))
-    least = least.withColumn("least", F.least("node", "least"))
+    least = stage(least.withColumn("least", F.least("node", "least")), "least-neighbours")
     moved = around.join(least, "node")
     if both_ways:
         moved = moved.filter(F.col("other") > F.col("node")).select(F.col("other").alias("a"), F.col("least").alias("b"))
