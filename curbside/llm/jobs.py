@@ -110,13 +110,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     model = pieces.read_vocabulary(vocabulary or tokenizer_path("piece_bpe_32k.model"))
-    docs = read_table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", "text", pieces.encode(F.col("text"), model).alias("piece_ids"))
-    return encoded.select(
+    coded = read_table(spark, tables_dir, "documents").select(
+        "doc_id", pieces.encode_and_check(F.col("text"), model).alias("coded")
+    )
+    return coded.select(
         "doc_id",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        "piece_ids",
-        (pieces.decode(F.col("piece_ids"), model) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+        F.size("coded.ids").cast("long").alias("n_pieces"),
+        F.col("coded.ids").alias("piece_ids"),
+        "coded.round_trip",
     )
 
 

@@ -7,6 +7,10 @@ where the piece occurs.  These occurrences are edges between character positions
 vocabulary is a byte-pair one, so the edges are relaxed in the order of their scores: an
 edge that spans exactly two current symbols joins them, the best-scored of a word first,
 until none is left.
+
+A text without spaces is one word, and all edges of a long word would take a thousand times
+its size.  Long words are therefore joined from a queue of neighbouring symbols, whose memory
+and time grow with the word's length only.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +33,12 @@ SPACE = "▁"  # stands for a space in pieces
 #: Marks where a word begins, and where one ends in the index; the latter is no part of UTF-8.
 BEGIN, END = "\0", b"\xff"
 BATCH_BYTES = 1 << 20
-#: Bytes of distinct words indexed at once, and distinct words a task remembers.
+#: Bytes of distinct words indexed at once, and of a word that is not indexed but queued.
 INDEX_BYTES = 256 << 10
-REMEMBERED = 500_000
+LONG_WORD = 2048
+#: Bytes of words and ids that a task remembers, and about what a word takes besides its text.
+REMEMBERED_BYTES = 24 << 20
+WORD_OVERHEAD = 150
 #: Leading bytes by which suffixes are sorted; longer pieces are compared in full.
 KEY = 8
 
@@ -89,6 +98,7 @@ class Encoder:
         self.bytes = np.frombuffer(padded, dtype=np.uint8).reshape(-1, self.width)
         self.low = _keys(self.bytes)
         self.high = _keys(np.where(np.arange(self.width) < self.length[:, None], self.bytes, 255))
+        self.texts = dict(texts)
         self.ids = np.array([i for _, i in texts], dtype=np.int32)
         self.single = np.array([len(vocabulary.pieces[i]) == 1 for _, i in texts])
         _, self.rank, ties = np.unique(
@@ -104,6 +114,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
+        self.held = 0
         self.known: dict[bytes, int] = {}
         self.flat = np.empty(0, dtype=np.int32)
         self.ends = np.zeros(1, dtype=np.int64)
@@ -113,10 +124,9 @@ class Encoder:
         split = split_words(texts)
         distinct = split.flatten().dictionary_encode()
         words = distinct.dictionary.cast(pa.binary()).to_pylist()
-        fresh = [word for word in words if word not in self.known]
-        if len(self.known) + len(fresh) > REMEMBERED:
+        if self.held > REMEMBERED_BYTES:
             self._forget()
-            fresh = words
+        fresh = [word for word in words if word not in self.known]
         self._learn(fresh)
         number = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         index = number[distinct.indices.to_numpy(zero_copy_only=False)]
@@ -133,14 +143,21 @@ class Encoder:
         # the longest piece of spaces fills a long run of them from the left
         gaps = np.array([self._full_gaps(word) for word in words])
         rest = [word[len(self.gap) * n :] for word, n in zip(words, gaps.tolist())]
-        found = [self.segment(part.to_pylist()) for part in row_slices(pa.array(rest, pa.binary()), INDEX_BYTES)]
+        short = [word if len(word) < LONG_WORD else b"" for word in rest]
+        found = [self.segment(part.to_pylist()) for part in row_slices(pa.array(short, pa.binary()), INDEX_BYTES)]
         ids = np.concatenate([ids for ids, _ in found])
         sizes = np.concatenate([sizes for _, sizes in found])
+        queued = {i: self.join_neighbours(word) for i, word in enumerate(rest) if len(word) >= LONG_WORD}
+        if queued:
+            parts = np.split(ids, np.cumsum(sizes)[:-1])
+            ids = np.concatenate([queued.get(i, part) for i, part in enumerate(parts)])
+            sizes[list(queued)] = [len(part) for part in queued.values()]
         if gaps.any():
             ids = np.insert(ids, np.repeat(np.cumsum(sizes) - sizes, gaps), self.gap_id)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.flat = np.concatenate([self.flat, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes + gaps)])
+        self.held += sum(map(len, words)) + WORD_OVERHEAD * len(words) + ids.nbytes
 
     def _full_gaps(self, word: bytes) -> int:
         if self.gap_id is None or not word.startswith(self.gap * 2):
@@ -197,6 +214,93 @@ class Encoder:
         ids = np.where(unknown, self.byte_ids[data[:size]], symbol)[emitted]
         return ids, np.bincount(word_of[emitted], minlength=len(words))
 
+    @cached_property
+    def _joins(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every two pieces that form a third one, as sorted numbers, and the third's place."""
+        pairs = []
+        for place, text in enumerate(self.texts):
+            for cut in range(1, len(text)):
+                first, second = self.texts.get(text[:cut]), self.texts.get(text[cut:])
+                if first is not None and second is not None:
+                    pairs.append((first << 32 | second, place))
+        keys, places = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 2).T
+        return np.ascontiguousarray(keys), places.astype(np.int32)
+
+    def _joined(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Place of the piece that each two symbols form, or -1."""
+        keys, places = self._joins
+        if not len(keys):
+            return np.full(len(first), -1, dtype=np.int32)
+        wanted = first.astype(np.int64) << 32 | second
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where((keys[at] == wanted) & (first >= 0) & (second >= 0), places[at], np.int32(-1))
+
+    def join_neighbours(self, word: bytes) -> np.ndarray:
+        """Ids of one word of any length.
+
+        The queue holds the scores of pieces that neighbouring symbols can form, each with the
+        places where they do.  Places of the best score are joined together, and the new
+        neighbours queue up again.
+        """
+        chars = np.frombuffer(word.decode().encode("utf-32-le"), dtype=np.uint32)
+        distinct, which = np.unique(chars, return_inverse=True)
+        known = [self.texts.get(chr(char).encode(), -1) for char in distinct.tolist()]
+        symbol = np.array(known, dtype=np.int32)[which]
+        size = len(symbol)
+        del which
+        after, before = np.arange(1, size + 1, dtype=np.int32), np.arange(-1, size - 1, dtype=np.int32)
+        places: dict[int, list[np.ndarray]] = {}
+        queue: list[int] = []
+
+        def offer(first: np.ndarray) -> None:
+            first = first[(first >= 0) & (after[first] < size)]
+            piece = self._joined(symbol[first], symbol[after[first]])
+            first, rank = first[piece >= 0], self.rank[piece[piece >= 0]]
+            if not len(first):
+                return
+            order = np.argsort(rank, kind="stable")
+            first, rank = first[order], rank[order]
+            cuts = np.flatnonzero(rank[1:] != rank[:-1]) + 1
+            for best, part in zip(rank[np.concatenate([[0], cuts])].tolist(), np.split(first, cuts)):
+                if best not in places:
+                    places[best] = []
+                    heappush(queue, best)
+                places[best].append(part)
+
+        offer(np.arange(size, dtype=np.int32))
+        while queue:
+            best = heappop(queue)
+            now = np.unique(np.concatenate(places.pop(best)))
+            now = now[(symbol[now] >= 0) & (after[now] < size)]
+            piece = self._joined(symbol[now], symbol[after[now]])
+            fits = (piece >= 0) & (self.rank[piece] == best)
+            now, piece = now[fits], piece[fits]
+            if self.tied[best] and len(now) > 1:
+                offer(now[1:])
+                now, piece = now[:1], piece[:1]
+            if not len(now):
+                continue
+            # of overlapping pairs (aa in aaa) every second one, from the left
+            free = np.concatenate([[True], after[now[:-1]] != now[1:]])
+            place = np.arange(len(now))
+            chosen = (place - np.maximum.accumulate(np.where(free, place, 0))) % 2 == 0
+            now, piece = now[chosen], piece[chosen]
+            gone = after[now]
+            symbol[now], symbol[gone] = self.ids[piece], -2
+            after[now] = after[gone]
+            follows = after[now] < size
+            before[after[now[follows]]] = now[follows]
+            offer(np.concatenate([before[now], now]))
+
+        unknown = symbol == -1
+        if not unknown.any():
+            return symbol[symbol >= 0]
+        data = chars[unknown].tobytes().decode("utf-32-le").encode()
+        width = 1 + sum((chars >= least).astype(np.int32) for least in (0x80, 0x800, 0x10000))
+        ids = np.repeat(symbol, np.where(unknown, width, symbol >= 0))
+        ids[ids == -1] = self.byte_ids[np.frombuffer(data, dtype=np.uint8)]
+        return ids
+
     def _relax(self, piece, start, word_of, begins, after, symbol) -> None:
         """Join symbols along edges sorted by word, score and position."""
         end = start + self.length[piece]
@@ -228,43 +332,71 @@ class Encoder:
             symbol[start[now]] = self.ids[piece[now]]
 
 
+def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    encoder = Encoder(vocabulary)
+    for texts in batches:
+        ids, ends = [np.empty(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)]
+        for rows in row_slices(texts, BATCH_BYTES):
+            found, offsets = encoder.encode(rows)
+            ids.append(found)
+            ends.append(offsets[1:] + ends[-1][-1])
+        offsets = pa.array(np.concatenate(ends).astype(np.int32))
+        yield pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
+
+
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Ids (array<int>) of each whole text, as the SentencePiece library gives them; an empty
     array for NULL and empty texts."""
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for texts in batches:
-            ids, ends = [np.empty(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)]
-            for rows in row_slices(texts, BATCH_BYTES):
-                found, offsets = encoder.encode(rows)
-                ids.append(found)
-                ends.append(offsets[1:] + ends[-1][-1])
-            offsets = pa.array(np.concatenate(ends).astype(np.int32))
-            yield pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
+        yield from _encoded(batches, vocabulary)
+
+    return run(text)
+
+
+def encode_and_check(text: Column, vocabulary: Vocabulary) -> Column:
+    """``ids`` as ``encode`` gives them, and ``round_trip``: whether they decode to the text
+    (to an empty one for NULL).  One function does both, so a task needs one Python worker."""
+
+    @F.arrow_udf("struct<ids:array<int>,round_trip:boolean>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table, texts = _piece_bytes(vocabulary), []
+
+        def seen() -> Iterator[pa.Array]:
+            for batch in batches:
+                texts.append(batch)
+                yield batch
+
+        for ids in _encoded(seen(), vocabulary):
+            same = [(text.as_py() or "") == _text(row, table) for text, row in zip(texts.pop(), ids)]
+            yield pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "round_trip"])
 
     return run(text)
 
 
+def _piece_bytes(vocabulary: Vocabulary) -> list[bytes]:
+    """What each id stands for; nothing for special ones."""
+    table = [piece.replace(SPACE, " ").encode() for piece in vocabulary.pieces]
+    for byte, i in enumerate(vocabulary.byte_ids):
+        table[i] = bytes([byte])
+    for i in vocabulary.special_ids:
+        table[i] = b""
+    return table
+
+
+def _text(ids: pa.ListScalar, table: list[bytes]) -> str:
+    data = b"".join(map(table.__getitem__, ids.values.to_numpy(zero_copy_only=False)))
+    return data.removeprefix(b" ").decode("utf-8", "replace")
+
+
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of each array of ids; special ids stand for no text.  NULL gives NULL."""
 
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = [piece.replace(SPACE, " ").encode() for piece in vocabulary.pieces]
-        for byte, i in enumerate(vocabulary.byte_ids):
-            table[i] = bytes([byte])
-        for i in vocabulary.special_ids:
-            table[i] = b""
+        table = _piece_bytes(vocabulary)
         for rows in batches:
-            texts = []
-            for row in rows:
-                if not row.is_valid:
-                    texts.append(None)
-                    continue
-                data = b"".join(map(table.__getitem__, row.values.to_pylist()))
-                texts.append(data.removeprefix(b" ").decode("utf-8", "replace"))
-            yield pa.array(texts, pa.string())
+            yield pa.array([_text(row, table) if row.is_valid else None for row in rows], pa.string())
 
     return run(ids)

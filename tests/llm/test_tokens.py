@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+import tracemalloc
 
 import pyarrow as pa
 import sentencepiece
@@ -41,3 +43,34 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     coded = rows.withColumn("ids", pieces.encode(F.col("text"), vocabulary))
     back = coded.select("text", pieces.decode(F.col("ids"), vocabulary).alias("back")).collect()
     assert all((row["text"] or "").replace("▁", " ") == row["back"] for row in back)
+
+
+def test_long_texts_without_spaces_are_encoded_like_the_library_in_bounded_time_and_memory():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    encoder = pieces.Encoder(pieces.read_vocabulary(path))
+    draw = random.Random(7)
+    texts = {
+        "dashes": "-" * (4 << 20),
+        "letters": "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=1 << 20)),
+        "mixed": "".join(draw.choices("日本語字한글абв12aAé😀_", k=200_000)),
+        "near words": "the" * 5000 + "🦄" + "inging" * 5000,
+    }
+    for name, text in texts.items():
+        tracemalloc.start()
+        started = time.monotonic()
+        ids, _ = encoder.encode(pa.array([text]))
+        took, (_, peak) = time.monotonic() - started, tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert ids.tolist() == library.encode(text), name
+        assert took < 60 and peak < 600 << 20, (name, took, peak >> 20)
+
+
+def test_pieces_job_returns_ids_and_round_trips_of_all_documents(spark, tmp_path):
+    texts = [None, "", "two words", "a▁b", "x" * 5000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row["doc_id"]: row for row in jobs.document_pieces(spark, str(tmp_path)).collect()}
+    assert [found[i]["round_trip"] for i in range(5)] == [True, True, True, False, True]
+    assert found[0]["piece_ids"] == found[1]["piece_ids"] == []
+    assert all(row["n_pieces"] == len(row["piece_ids"]) for row in found.values())
