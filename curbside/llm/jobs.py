@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm import (
+    context_tree,
+    importance,
     language_id,
     mixing,
     near_duplicates,
@@ -21,6 +23,7 @@ from curbside.llm import (
     top_k,
     url_filter,
     warc,
+    whitening,
 )
 from curbside.sources.tables import read_table
 from curbside.workspace import new_run_dir
@@ -178,3 +181,25 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     to keep."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
     return groups.withColumn("is_kept", F.col("doc_id") == F.col("cluster_id"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of every vector in steps of 1/64."""
+    offset = 1_000_000
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", whitening.steps(F.col("embedding"), 64, offset).alias("x")
+    )
+    # a deviation beyond 64 bits, as millions of vectors may have, is NULL
+    deviation = F.expr("try_cast(deviation AS long)")
+    return whitening.whiten(vectors, fill=offset).withColumn("deviation", deviation)
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the longer documents so that their words resemble ``benchmark``."""
+    docs = read_table(spark, tables_dir, "documents")
+    return importance.resample(docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document by a model fitted on four fifths of them."""
+    return context_tree.score_texts(read_table(spark, tables_dir, "documents"), ~_held_out(5, 1))
