@@ -17,8 +17,7 @@ occur in very many places are sent to all tasks, up to a fixed number; all other
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import mul
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +29,11 @@ from curbside.llm.batches import row_slices
 from curbside.operators.materialize import stage
 
 #: Symbols of context, and common words that have a mark of their own.
-DEPTH, MARKS = 5, 32
+DEPTH, MARKS = 5, 16
+#: Context symbols that tell the branches apart which tasks work on, and rows worked on at once.
+CUT, TREE_ROWS = 2, 200_000
 #: Most frequent contexts and words that every task may hold.
-SHARED_CONTEXTS, SHARED_WORDS = 1 << 19, 1 << 17
+SHARED_CONTEXTS, SHARED_WORDS = 1 << 21, 1 << 18
 BATCH_BYTES = 4 << 20
 #: Stands for the end of a text; no part of UTF-8.
 END = b"\xff"
@@ -89,76 +90,142 @@ def spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return spelling[place > 0], word[place > 0]
 
 
-def _log_gamma(x: Column) -> Column:
-    """Logarithm of the gamma function for x >= 0.5, by Stirling's series from x + 8 on."""
-    x = x.cast("double")
-    y = x + 8
-    series = (y - 0.5) * F.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y)
-    return series - F.log(reduce(mul, (x + i for i in range(1, 8)), x))
-
-
-def _estimated(zeros: Column, ones: Column) -> Column:
-    """Logarithm of the probability that the estimator gives to a sequence with these bits."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - 1.1447298858494002
-
-
-def _level_mask(depth: int) -> Column:
-    return F.lit((1 << (8 * depth + 8)) - 1)
+def _log_gamma_of_half(doubled: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function at half of each whole number from 1 on."""
+    result = _LOG_GAMMA[np.minimum(doubled, len(_LOG_GAMMA) - 1)]
+    large = doubled >= len(_LOG_GAMMA)
+    if large.any():
+        x = doubled[large] / 2
+        result[large] = (x - 0.5) * np.log(x) - x + np.log(2 * np.pi) / 2 + 1 / (12 * x)
+    return result
+
+
+#: The same for small numbers, from gamma(1/2), gamma(1) and gamma(x + 1) = x * gamma(x).
+_LOG_GAMMA = np.zeros(1 << 16)
+_LOG_GAMMA[1::2] = np.log(np.pi) / 2
+_LOG_GAMMA[3::2] += np.cumsum(np.log(np.arange(1, len(_LOG_GAMMA) - 2, 2) / 2))
+_LOG_GAMMA[4::2] = np.cumsum(np.log(np.arange(2, len(_LOG_GAMMA) - 2, 2) / 2))
+
+
+@dataclass
+class Level:
+    """Nodes of the tree with equally many context symbols.  A node is a context with the bits
+    of a byte so far (a leading one marks how many); ``above`` is the place of the node that
+    has one symbol less."""
+
+    node: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    longer: np.ndarray | None = None  # log probability that all longer contexts give together
+    above: np.ndarray | None = None
+
+    def weigh(self) -> np.ndarray:
+        """Log probability of the training bits; sets ``share``, the weight of the estimate
+        that needs no more context."""
+        bits = self.zeros + self.ones
+        here = _log_gamma_of_half(2 * self.zeros + 1) + _log_gamma_of_half(2 * self.ones + 1)
+        here -= _log_gamma_of_half(2 * bits + 2) + np.log(np.pi)
+        self.one = (self.ones + 0.5) / (bits + 1)
+        if self.longer is None:
+            self.share = np.ones(len(bits))
+            return here
+        self.share = 1 / (1 + np.exp(np.minimum(self.longer - here, 700)))
+        return np.logaddexp(here, self.longer) - np.log(2)
+
+    def shorter(self, depth: int) -> Level:
+        """The nodes with ``depth`` symbols above these."""
+        node, self.above = np.unique(self.node & _mask(depth), return_inverse=True)
+        return self.summed(node, self.above)
+
+    def summed(self, node: np.ndarray, place: np.ndarray) -> Level:
+        total = [np.bincount(place, v, minlength=len(node)) for v in (self.zeros, self.ones, self.weigh())]
+        return Level(node, total[0].astype(np.int64), total[1].astype(np.int64), total[2])
+
+    def mix(self, mixed: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Chance of a one by all contexts up to these, and the weight left for longer ones."""
+        return mixed + left * self.share * self.one, left * (1 - self.share)
+
+
+def _mask(depth: int) -> int:
+    return (1 << (8 * depth + 8)) - 1
+
+
+def _tree(spelling: np.ndarray, n: np.ndarray) -> tuple[list[Level], np.ndarray, np.ndarray]:
+    """Levels from full depth to ``CUT`` symbols; place of the eight nodes of each byte, and
+    its bits.  A context that was only seen in texts to be scored counts as zero: it predicts
+    as if it were not there."""
+    steps = np.arange(8)[:, None]
+    byte = spelling & 255
+    nodes = (spelling - byte) | ((256 | byte) >> (8 - steps))
+    bits = (byte >> (7 - steps)) & 1
+    node, place = np.unique(nodes, return_inverse=True)
+    place = place.reshape(nodes.shape)
+    ones, zeros = (np.bincount(place.ravel(), (v * n).ravel(), minlength=len(node)) for v in (bits, 1 - bits))
+    levels = [Level(node, zeros.astype(np.int64), ones.astype(np.int64))]
+    for depth in reversed(range(CUT, DEPTH)):
+        levels.append(levels[-1].shorter(depth))
+    return levels, place, bits
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows in parts that keep each ``group`` together.  A group has the same last ``CUT``
+    context symbols, so its size depends on the alphabet, not on the corpus."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= TREE_ROWS:
+            table = pa.Table.from_batches(held).combine_chunks()
+            group = table["group"].to_numpy()
+            cut = int(np.searchsorted(group, group[-1]))
+            if cut:
+                yield table.slice(0, cut)
+            held, rows = table.slice(cut).to_batches(), len(table) - cut
+    if rows:
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
 def byte_code(spellings: DataFrame) -> DataFrame:
-    """``spelling, log10p`` for each ``spelling`` of a table with its count ``n``.
+    """``spelling, places, log10p`` for each ``spelling, n, places``: the log probability of its
+    last byte.
 
-    A node of the tree is a context with the bits of a byte so far (a leading one marks how
-    many).  A context that was only seen in texts to be scored counts as zero; it predicts as
-    if it were not there.
+    Tasks work on whole branches of the tree.  Where the branches meet, at one and no symbol of
+    context, there are at most 65,000 nodes, whose sums go through the driver.
     """
-    bits = spellings.select("spelling", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("i"))
-    byte = F.col("spelling").bitwiseAND(255)
-    so_far = F.expr("shiftright(256 | (spelling & 255), 8 - i)")
-    bits = bits.select(
-        "spelling",
-        "n",
-        (F.col("spelling") - byte + so_far).alias("node"),
-        F.expr("shiftright(spelling, 7 - i) & 1").alias("bit"),
-    )
-    level = bits.groupBy("node").agg(
-        F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("zeros"),
-        F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0)).alias("ones"),
-    )
-    one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-    estimate = _estimated(F.col("zeros"), F.col("ones"))
-    # at full depth nothing is mixed: all weight is on the estimate
-    level = level.select("node", "zeros", "ones", one.alias("one"), estimate.alias("weighted"), F.lit(1.0).alias("share"))
-    levels = [stage(level, "contexts")]
-    for depth in reversed(range(DEPTH)):
-        above = (
-            levels[-1]
-            .groupBy(F.col("node").bitwiseAND(_level_mask(depth)).alias("node"))
-            .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("longer"))
-            .withColumn("here", estimate)
-        )
-        lead = F.col("longer") - F.col("here")
-        both = F.greatest("here", "longer") + F.log1p(F.exp(-F.abs(lead))) - F.lit(0.6931471805599453)
-        share = 1 / (1 + F.exp(lead))
-        levels.append(
-            stage(above.select("node", "zeros", "ones", one.alias("one"), both.alias("weighted"), share.alias("share")), "contexts")
-        )
-    mixed = levels.pop().select("node", (F.col("one") * F.col("share")).alias("mixed"), (1 - F.col("share")).alias("left"))
-    for depth in range(1, DEPTH + 1):
-        above = mixed.select(F.col("node").alias("above"), "mixed", "left")
-        below = levels.pop().join(above, F.col("node").bitwiseAND(_level_mask(depth - 1)) == F.col("above"))
-        mixed = stage(
-            below.select(
-                "node",
-                (F.col("mixed") + F.col("left") * F.col("share") * F.col("one")).alias("mixed"),
-                (F.col("left") * (1 - F.col("share"))).alias("left"),
-            ),
-            "mixtures",
-        )
-    chance = F.when(F.col("bit") == 1, F.col("mixed")).otherwise(1 - F.col("mixed"))
-    coded = bits.select("spelling", "node", "bit").join(mixed.select("node", "mixed"), "node")
-    return coded.groupBy("spelling").agg(F.sum(F.log10(chance)).alias("log10p"))
+    group = F.shiftright("spelling", 8).bitwiseAND((1 << 8 * CUT) - 1)
+    branches = spellings.withColumn("group", group).repartition("group").sortWithinPartitions("group")
+
+    def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _whole_groups(batches):
+            levels, _, _ = _tree(part["spelling"].to_numpy(), part["n"].to_numpy())
+            top = levels[-1].shorter(CUT - 1)
+            yield pa.record_batch([pa.array(v) for v in (top.node, top.zeros, top.ones, top.longer)], names)
+
+    names = ["node", "zeros", "ones", "longer"]
+    sums = branches.mapInArrow(climb, "node long, zeros long, ones long, longer double").groupBy("node")
+    top = sums.agg(*(F.sum(name).alias(name) for name in names[1:])).orderBy("node").toArrow()
+    levels = [Level(*(top[name].to_numpy() for name in names))]
+    for depth in reversed(range(CUT - 1)):
+        levels.append(levels[-1].shorter(depth))
+    levels[-1].weigh()
+    mixed, left = levels[-1].mix(np.zeros(len(levels[-1].node)), np.ones(len(levels[-1].node)))
+    for level in reversed(levels[:-1]):
+        mixed, left = level.mix(mixed[level.above], left[level.above])
+    known = levels[0].node
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _whole_groups(batches):
+            levels, place, bits = _tree(part["spelling"].to_numpy(), part["n"].to_numpy())
+            levels[-1].weigh()
+            start = np.searchsorted(known, levels[-1].node & _mask(CUT - 1))
+            chance, rest = levels[-1].mix(mixed[start], left[start])
+            for level in reversed(levels[:-1]):
+                chance, rest = level.mix(chance[level.above], rest[level.above])
+            code = np.log10(np.where(bits == 1, chance[place], 1 - chance[place])).sum(axis=0)
+            columns = [part["spelling"].combine_chunks(), part["places"].combine_chunks(), pa.array(code)]
+            yield pa.record_batch(columns, ["spelling", "places", "log10p"])
+
+    return branches.mapInArrow(descend, "spelling long, places long, log10p double")
 
 
 def _most_frequent(rows: DataFrame, count: str, most: int) -> Column:
@@ -192,7 +259,7 @@ def word_scores(counted: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("n"), F.sum("places").alias("places")),
         "spellings",
     )
-    coded = stage(byte_code(spellings).join(spellings.select("spelling", "places"), "spelling"), "byte-code")
+    coded = stage(byte_code(spellings), "byte-code")
     shared = coded.filter(_most_frequent(coded, "places", SHARED_CONTEXTS)).select("spelling", "log10p").toArrow()
     known = np.append(shared["spelling"].to_numpy(), np.iinfo(np.int64).max)
     order = np.argsort(known)
