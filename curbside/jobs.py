@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbside.operators.materialize import stage, write_table
 from curbside.plans import (
@@ -20,9 +21,14 @@ from curbside.plans import (
     correlation,
     county,
     enforcement,
+    forecast,
     models,
+    patterns,
+    plate_counts,
     quality,
     reports,
+    totals,
+    tuning,
 )
 from curbside.plans.tickets import PARSED_COLUMNS, parse_tickets, write_tickets
 from curbside.sources import tables
@@ -288,6 +294,12 @@ def compare_county_classifiers(spark: SparkSession, tables_dir: str) -> DataFram
     return models.accuracies(_prediction_table(spark, tables_dir))
 
 
+def tune_county_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose the county forest's settings by cross-validation; the chosen forest is saved in
+    the run's folder."""
+    return tuning.tune_county_model(_features(spark, tables_dir), new_run_dir(spark, "tuned_county_model"))
+
+
 def complete_ticket_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save a county model, then write all tickets with a county: the recorded one
     where it is usable, else a predicted one."""
@@ -394,3 +406,50 @@ def fines_by_precinct_and_code(spark: SparkSession, tables_dir: str) -> DataFram
 
 def standardize_street_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enforcement.standardize_street_names(_tickets(spark, tables_dir))
+
+
+def plate_ticket_sprees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enforcement.plate_ticket_sprees(tables.summonses(spark, tables_dir))
+
+
+def plates_over_fine_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    schedule = tables.read_table(spark, tables_dir, "fine_schedule")
+    return enforcement.plates_over_fine_limit(tables.summonses(spark, tables_dir), schedule)
+
+
+def suggest_street_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.suggest_street_corrections(_tickets(spark, tables_dir))
+
+
+def forecast_precinct_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily tickets of each precinct in the last four weeks of 2022, forecast from before."""
+    return forecast.forecast_precinct_tickets(_tickets(spark, tables_dir), tables.holidays(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- totals and patterns
+
+
+def ticket_totals_with_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.ticket_totals_with_subtotals(
+        _tickets(spark, tables_dir), tables.county_rules(spark, tables_dir)
+    )
+
+
+def fiscal_year_export_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.fiscal_year_export_drift(tables.summonses(spark, tables_dir))
+
+
+def ticket_attribute_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.ticket_attribute_rules(_tickets(spark, tables_dir))
+
+
+def rolling_distinct_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different plates in the 30 days up to each day of 2020-2022.  The daily summaries of the
+    older exports are stored first, and those of the newest export merged into them."""
+    records = tables.summonses(spark, tables_dir)
+    newest = records.agg(F.max("fiscal_year")).first()[0]
+    is_newest = F.col("fiscal_year") == F.lit(newest)
+    stored = stage(plate_counts.summarize_days(records.filter(~is_newest)), "day_summaries")
+    arrived = plate_counts.summarize_days(records.filter(is_newest))
+    current = stage(plate_counts.merge_summaries(stored, arrived), "day_summaries")
+    return plate_counts.rolling_distinct_plates(current, "2020-01-01", "2022-12-31")

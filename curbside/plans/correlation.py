@@ -121,8 +121,8 @@ def _partial_gram(columns: list[str]):
 
 
 def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``col_a, col_b, r`` for every ordered pair of ``columns``: 1 on the diagonal,
-    NULL where either column is constant.
+    """``col_a, col_b, r`` for every ordered pair of ``columns``: 1 for a column with itself,
+    NULL for two columns of which either is constant.
 
     One pass shifts every column by a value taken from its first row, so that a
     constant column has all-zero deviations and large values such as summons numbers
@@ -134,9 +134,8 @@ def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     k = len(columns)
     first = df.select(*columns).first()
     if first is None:
-        return spark.createDataFrame(
-            [(a, b, None) for a in columns for b in columns], "col_a string, col_b string, r double"
-        )
+        empty = [(a, b, 1.0 if a == b else None) for a in columns for b in columns]
+        return spark.createDataFrame(empty, "col_a string, col_b string, r double")
     shifted = df.select(
         *[(F.col(c) - F.lit(float(first[c]))).alias(f"x{i}") for i, c in enumerate(columns)]
     )
@@ -158,10 +157,10 @@ def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     cells = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
-            if constant[i] or constant[j]:
-                r = None
-            elif i == j:
+            if i == j:
                 r = 1.0
+            elif constant[i] or constant[j]:
+                r = None
             else:
                 r = float(cov[i, j] / np.sqrt(cov[i, i] * cov[j, j]))
             cells.append((a, b, r))
@@ -195,7 +194,7 @@ def _duckdb_sql() -> str:
     for a in FEATURES:
         for b in FEATURES:
             if a == b:
-                expr = f"CASE WHEN var_pop({a}) > 0 THEN 1.0 END"
+                expr = "coalesce(max(1.0), 1.0)"
             else:
                 expr = (
                     f"CASE WHEN var_pop({a}) > 0 AND var_pop({b}) > 0 "

@@ -129,22 +129,22 @@ cleaned AS (
 )
 """
 
-_BASE = "WITH RECURSIVE " + PARSED_SUMMONSES_SQL + "," + _RULES_SQL
+CLEANED_COUNTIES_SQL = "WITH RECURSIVE " + PARSED_SUMMONSES_SQL + "," + _RULES_SQL
 
-CLEAN_COUNTY_LABELS_SQL = _BASE + """
+CLEAN_COUNTY_LABELS_SQL = CLEANED_COUNTIES_SQL + """
 SELECT t.summons_number, t.violation_county, c.corrected AS county
 FROM tickets t JOIN cleaned c USING (violation_county)
 WHERE c.corrected IS NOT NULL
 """
 
-COUNTY_RULE_COMPARISON_SQL = _BASE + """
+COUNTY_RULE_COMPARISON_SQL = CLEANED_COUNTIES_SQL + """
 SELECT t.violation_county, count(*) AS n, any_value(c.as_written) AS as_written,
        any_value(c.corrected) AS corrected
 FROM tickets t LEFT JOIN cleaned c USING (violation_county)
 GROUP BY t.violation_county
 """
 
-TRAINING_ROWS_SQL = _BASE + """,
+TRAINING_ROWS_SQL = CLEANED_COUNTIES_SQL + """,
 rows AS (
   SELECT t.summons_number, t.day_of_week, t.hour, t.issuer_precinct, t.issuing_agency,
          t.violation_code, c.corrected AS county
@@ -165,7 +165,7 @@ SELECT summons_number, day_of_week, hour, issuer_precinct, issuing_agency, viola
        county, target FROM training
 """
 
-PRECINCT_COUNTY_MODE_SQL = _BASE + """,
+PRECINCT_COUNTY_MODE_SQL = CLEANED_COUNTIES_SQL + """,
 pairs AS (
   SELECT t.violation_precinct, c.corrected AS county, count(*) AS county_n
   FROM tickets t JOIN cleaned c USING (violation_county)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from curbside import jobs
 from curbside.functions.rules import Rule, apply_rules
-from curbside.plans import county, models
+from curbside.plans import county, models, tuning
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, run_duckdb
 
@@ -133,7 +134,7 @@ def test_confusion_matrix_sums(spark, prediction_table):
     cm = models.confusion_matrix(prediction_table)
     rows = prediction_table.count()
     per_model = {r.model: r.total for r in cm.groupBy("model").agg(F.sum("n").alias("total")).collect()}
-    assert set(per_model) == set(models.MODEL_COLUMNS)
+    assert set(per_model) == {"RandomForestClassifier", "DecisionTreeClassifier", "NaiveBayes", "OneVsRest"}
     assert all(v == rows for v in per_model.values())
 
 
@@ -188,3 +189,29 @@ def test_accuracy_matches_spark_evaluator(spark, prediction_table):
         )
         theirs = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
         assert abs(ours[name] - theirs) < 1e-12
+
+
+def test_tuned_model_is_chosen_on_train_rows_and_saved(spark, tmp_path):
+    rows = [(n // 2, "test" if n % 10 > 7 else "train", n % 4 // 2, [float(n % 4 // 2), 1.0 * (n % 3)]) for n in range(400)]
+    columns = "summons_number long, split string, target int, features array<double>"
+    features = spark.createDataFrame(rows, columns)
+    settings = [(1, 1), (3, 2)]
+    found = tuning.tune_county_model(features, str(tmp_path), settings).collect()
+    assert [(r.trees, r.depth) for r in found] == settings and sum(r.chosen for r in found) == 1
+    chosen = next(r for r in found if r.chosen)
+    assert chosen.cv_accuracy == max(r.cv_accuracy for r in found) and chosen.test_accuracy == 1
+    assert [r.test_accuracy for r in found if not r.chosen] == [None]
+    assert RandomForestClassificationModel.load(f"{tmp_path}/forest").getNumTrees == chosen.trees
+    flipped = features.withColumn("target", F.expr("if(split = 'test', 1 - target, target)"))
+    again = tuning.tune_county_model(flipped, str(tmp_path / "again"), settings).collect()
+    assert [r[:4] for r in again] == [r[:4] for r in found]
+
+
+def test_county_jobs_return_one_prediction_per_test_row(spark):
+    tables = data_dir("sf0.001")
+    expected = jobs.train_test_split(spark, tables).filter("split = 'test'").count()
+    for job in (jobs.random_forest_county, jobs.decision_tree_county, jobs.gbt_one_vs_rest_county):
+        found = job(spark, tables)
+        assert found.columns == ["summons_number", "target", "prediction"] and found.count() == expected
+    sums = jobs.county_confusion_matrix(spark, tables).groupBy("model").agg(F.sum("n")).collect()
+    assert len(sums) == 4 and all(total == expected for _, total in sums)

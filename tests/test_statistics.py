@@ -34,6 +34,13 @@ def test_correlation_matches_duckdb(spark, folder):
             assert got[(a, b)] == got[(b, a)] or (got[(a, b)] is not None and abs(got[(a, b)] - got[(b, a)]) < 1e-12)
 
 
+def test_pearson_of_an_empty_table_is_one_for_a_column_with_itself(spark):
+    empty = spark.createDataFrame([], "x double, y double")
+    assert {tuple(r) for r in pearson_matrix(empty, ["x", "y"]).collect()} == {
+        ("x", "x", 1.0), ("x", "y", None), ("y", "x", None), ("y", "y", 1.0)
+    }
+
+
 def test_pearson_matches_numpy_and_constant_gives_null(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=200)
@@ -47,7 +54,7 @@ def test_pearson_matches_numpy_and_constant_gives_null(spark):
     for i, a in enumerate(names):
         for j, b in enumerate(names):
             assert abs(out[(a, b)] - expect[i, j]) < 1e-9
-    assert out[("k", "x")] is None and out[("x", "k")] is None and out[("k", "k")] is None
+    assert out[("k", "x")] is None and out[("x", "k")] is None and out[("k", "k")] == 1
 
 
 @pytest.fixture(scope="module")
