@@ -14,13 +14,14 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from string import ascii_letters
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.operators.materialize import write_table
+from curbside.operators.materialize import stage, write_table
 
 RECORD_ID = "urn:x-page:"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -43,17 +44,14 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", least_byt
     empty payload, a NULL url ``about:blank``; white space and control characters in a url
     would break its header line and are dropped.
     """
-    body = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload")).select(
-        "page_id", "url", "payload", F.sha2("payload", 256).alias("digest")
-    )
-    repeated = (
-        body.filter(F.octet_length("payload") >= least_bytes)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-        .filter("copies > 1")
-        .drop("copies")
-    )
-    known = body.join(repeated, "digest", "left")
+    body = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
+    body = body.withColumn("digest", F.sha2("payload", 256))
+    # only ids and digests meet, so a payload that many pages share does not pass through one task
+    digests = stage(body.filter(F.octet_length("payload") >= least_bytes).select("page_id", "digest"), "digests")
+    first = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
+    first = stage(first.filter("copies > 1").drop("copies"), "repeated-digests")
+    copies = stage(digests.join(first, "digest").distinct(), "copies")
+    known = body.join(copies, ["page_id", "digest"], "left")
     is_revisit = F.col("original") != F.col("page_id")
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -127,15 +125,17 @@ def normalize_archives(spark: SparkSession, source: str, target: str) -> DataFra
     """Rewrite the gzipped WARC files in ``source`` with one gzip member per record.
 
     Returns the index, also kept as a table in ``target``/index: ``file, offset, length,
-    record_id``.  Files get their final name only when complete, so a task that is repeated
+    record_id``.  Archives keep their names and the folders they lie in.  Files get their final name only when complete, so a task that is repeated
     after a lost executor replaces what the first attempt left.
     """
     parts = (
         spark.read.option("lineSep", NEXT_RECORD)
+        .option("recursiveFileLookup", True)
         .text(source)
-        .select(F.col("_metadata.file_name").alias("file"), F.col("value").cast("binary").alias("part"))
+        .select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("part"))
     )
     archives = posixpath.join(target, "archives")
+    root = urlsplit(source).path.rstrip("/") + "/"
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = _store(archives)
@@ -152,7 +152,9 @@ def normalize_archives(spark: SparkSession, source: str, target: str) -> DataFra
                 if sink:
                     yield finish()
                 current, rows = file, []
-                draft = f"{folder}/.{uuid.uuid4().hex}"
+                place = posixpath.dirname(f"{folder}/{name_of(file)}")
+                store.create_dir(place, recursive=True)
+                draft = f"{place}/.{uuid.uuid4().hex}"
                 sink = store.open_output_stream(draft, compression=None)
             size = min(len(record), _record_size(record))
             member = gzip.compress(record[:size] + RECORD_END, mtime=0)
@@ -170,7 +172,8 @@ def normalize_archives(spark: SparkSession, source: str, target: str) -> DataFra
             yield finish()
 
     def name_of(file: str) -> str:
-        return file.partition(".")[0] + ".warc.gz"
+        path = unquote(urlsplit(file).path)
+        return path.removeprefix(root).lstrip("/")
 
     schema = pa.schema(
         {"file": pa.string(), "offset": pa.int64(), "length": pa.int64(), "record_id": pa.string()}

@@ -75,3 +75,15 @@ def test_archives_give_back_every_page(spark, tmp_path):
     whole = b"".join(gzip.decompress((tmp_path / "out/archives" / n).read_bytes()) for n in os.listdir(tmp_path / "out/archives"))
     assert whole.count(b"WARC-Record-ID") == len(rows)
     assert warc.read_records(index.limit(0)).isEmpty()
+
+
+def test_archives_with_like_names_stay_apart(spark, tmp_path):
+    names = ["crawl.2024-01.warc.gz", "crawl.2024-02.warc.gz", "more/crawl.2024-01.warc.gz"]
+    for i, name in enumerate(names):
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x-page:{i}>\r\nContent-Length: 2\r\n\r\n"
+        path.write_bytes(gzip.compress(f"{head}ok\r\n\r\n".encode()))
+    index = warc.normalize_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(row["record_id"] for row in warc.read_records(index).collect()) == [f"urn:x-page:{i}" for i in range(3)]
+    assert {row["file"].partition("/archives/")[2] for row in index.collect()} == set(names)
