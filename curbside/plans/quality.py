@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from curbside.functions import clock_hour, parse_compact_date, parse_issue_date
 from curbside.operators.indexing import multi_column_index
-from curbside.operators.materialize import stage, write_table
+from curbside.operators.materialize import write_table
 from curbside.plans.tickets import PARSED_SUMMONSES_SQL
 from curbside.schema import TICKET_COLUMNS
+from curbside.workspace import new_run_dir
 
 # ---------------------------------------------------------------- rule checks
 
@@ -34,18 +35,6 @@ def with_failed_rules(records: DataFrame, col_name: str = "failed_rules") -> Dat
     return records.withColumn(col_name, failed)
 
 
-def quarantine(records: DataFrame) -> DataFrame:
-    """One row per record and failed check: the record's columns plus ``rule``."""
-    return with_failed_rules(records).select(
-        *records.columns, F.explode("failed_rules").alias("rule")
-    )
-
-
-def passed(records: DataFrame) -> DataFrame:
-    """Records failing no check, unchanged."""
-    return with_failed_rules(records).filter(F.size("failed_rules") == 0).select(*records.columns)
-
-
 def validate(records: DataFrame, path: str) -> DataFrame:
     """Check every record once and write them all to ``path``, partitioned by
     ``outcome`` (``passed`` or ``quarantined``) with the names of the failed checks;
@@ -139,22 +128,30 @@ def upsert_latest(records: DataFrame, table_dir: str, buckets: int | None = None
 
     One table holds every distinct record seen, with its number of versions and whether it
     is current, partitioned by a hash bucket of the summons number.  Only the buckets that
-    the arrivals touch are read, recomputed and replaced, in one write each, so a run that
-    stops leaves no bucket between two states.  The new buckets are staged first, as a write
-    must not read the files it replaces.  Applying arrivals in any number of steps gives the
+    the arrivals touch are read, recomputed and replaced.  The new buckets are written in full
+    to a folder of their own first, and a journal names it while they move in, so the next run
+    completes what a stopped one has begun.  Applying arrivals in any number of steps gives the
     same table as one run over all records.  ``buckets`` defaults to the session's shuffle
     partition count when the table is first written.
     """
     spark = records.sparkSession
     path = os.path.join(table_dir, "versions")
     buckets = _bucket_count(spark, os.path.join(table_dir, "bucket_count"), buckets)
+    journal = os.path.join(table_dir, "journal")
+    begun = _journal_entry(spark, journal)
+    if begun:
+        _overwrite_buckets(spark.read.parquet(begun), path)
     arrivals = records.filter(F.col("summons_number").isNotNull())
     if _exists(spark, path):
         touched = [row[0] for row in arrivals.select(_bucket(buckets)).distinct().collect()]
         earlier = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
         arrivals = arrivals.unionByName(earlier.select(*records.columns))
     merged = mark_latest(arrivals).withColumn("bucket", _bucket(buckets))
-    _overwrite_buckets(stage(merged, "upsert_versions"), path)
+    staged = new_run_dir(spark, "upsert_versions")
+    replacement = write_table(merged, staged)
+    _write_journal(spark, journal, staged)
+    _overwrite_buckets(replacement, path)
+    _write_journal(spark, journal, None)
     return spark.read.parquet(path).filter("is_current").drop("is_current", "bucket")
 
 
@@ -168,6 +165,18 @@ def _bucket_count(spark, path: str, requested: int | None) -> int:
     return buckets
 
 
+def _journal_entry(spark, journal: str) -> str | None:
+    """The folder of replacement buckets that a stopped run had begun to move in."""
+    entry = spark.read.schema("staged string").json(journal).first() if _exists(spark, journal) else None
+    return entry["staged"] if entry else None
+
+
+def _write_journal(spark, journal: str, staged: str | None) -> None:
+    spark.createDataFrame([(staged,)], "staged string").coalesce(1).write.mode("overwrite").option(
+        "ignoreNullFields", False
+    ).json(journal)
+
+
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
     """Write by bucket, one task per bucket; the rebalance hint lets adaptive execution
     split a bucket that is much larger than the others into several files."""

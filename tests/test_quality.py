@@ -11,6 +11,7 @@ from curbside import jobs
 from curbside.plans import quality
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, run_duckdb
+from tests.rows import frame, record
 
 CASES = {
     "validate_tickets": (jobs.validate_tickets, quality.VALIDATE_TICKETS_SQL),
@@ -77,3 +78,26 @@ def test_validation_splits_records_without_losing_any(spark):
     kept = quality.passed_records(spark, path)
     assert kept.count() == 2
     assert kept.select(*records.columns).exceptAll(frame(spark, [clean, clean])).count() == 0
+
+
+def test_upsert_completes_what_a_stopped_run_has_begun(spark, tmp_path, monkeypatch):
+    """A run stops after it has replaced only some of its buckets and lost the old ones."""
+    table = str(tmp_path / "table")
+    first = [record(summons_number=n, plate_id="A", fiscal_year=2021, received_at="2021-01-01") for n in range(40)]
+    second = [record(summons_number=n, plate_id="B", fiscal_year=2021, received_at="2021-02-01") for n in range(40)]
+    quality.upsert_latest(frame(spark, first), table, buckets=4)
+    overwrite = quality._overwrite_buckets
+
+    def stop_midway(df, path):
+        overwrite(df.filter("bucket = 0"), path)
+        overwrite(df.filter("bucket = 1").limit(0), path)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(quality, "_overwrite_buckets", stop_midway)
+    with pytest.raises(KeyboardInterrupt):
+        quality.upsert_latest(frame(spark, second), table)
+    monkeypatch.setattr(quality, "_overwrite_buckets", overwrite)
+    third = [record(summons_number=100, plate_id="C", fiscal_year=2021, received_at="2021-03-01")]
+    current = quality.upsert_latest(frame(spark, third), table)
+    found = {r.summons_number: (r.plate_id, r.versions) for r in current.collect()}
+    assert found == {n: ("B", 2) for n in range(40)} | {100: ("C", 1)}
