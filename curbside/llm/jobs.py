@@ -154,7 +154,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.coalesce("text", F.lit("")).alias("text")
     )
     paired = syncmers.with_next(
-        syncmers.with_anchors(docs, "text", "anchors"), "doc_id", ["text", "anchors"]
+        docs.withColumn("anchors", syncmers.anchors(F.col("text"))), "doc_id", ["text", "anchors"]
     )
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
@@ -165,7 +165,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "anchors",
         "next_anchors",
     )
-    return syncmers.with_anchors(edited, "edited", "edited_anchors").select(
+    return edited.withColumn("edited_anchors", syncmers.anchors(F.col("edited"))).select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),

@@ -3,7 +3,9 @@
 A text is taken as a sequence of words, and every run of ``K`` words is a candidate.  A run is
 kept if the smallest word hash in it lies at its first or last word.  Whether it is kept
 depends on its own words alone, so two texts keep the same anchors wherever they share a
-passage, whatever stands around it.
+passage, whatever stands around it.  Of any ``2 * K - 2`` words in a row, at least one run is kept.
+
+Short texts have too few words for that, so runs of their characters are taken as well.
 """
 
 from __future__ import annotations
@@ -15,33 +17,68 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 K = 5
+#: Longer words count as their single characters, as in scripts written without spaces.
+LONGEST_WORD = 16
+#: Texts of fewer characters get anchors of characters too.  Half of a longer one holds at least
+#: 8 whole words of up to ``LONGEST_WORD`` characters, and so an anchor of words.
+SHORT_TEXT = 300
 #: Neighbouring documents are looked up within ranges of about this many rows.
 RANGE_ROWS, MOST_RANGES = 2000, 10_000
 
 
-def with_anchors(rows: DataFrame, text: str, anchors: str) -> DataFrame:
-    """Add ``anchors`` (array<int>): hashes of the kept runs of each text, in text order.
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    Words are what stands between spaces, tabs and line ends.  A text that keeps no run, as
-    one of fewer than ``K`` words may, has a single anchor made of all its words; NULL counts
-    as empty.
-    """
-    words = F.split(F.translate(F.coalesce(F.col(text), F.lit("")), "\n\r\t", "   "), " ")
-    hashed = rows.withColumn("_words", F.transform(words, lambda word: F.xxhash64(word)))
-    last = F.size("_words") - K
 
-    def kept(first: Column, i: Column) -> Column:
-        inner = [F.get(F.col("_words"), i + j) for j in range(1, K - 1)]
-        end = F.get(F.col("_words"), i + (K - 1))
-        at_start = reduce(and_, (first <= word for word in inner))
-        at_end = reduce(and_, (end <= word for word in inner))
-        return F.when((i <= last) & (at_start | at_end), F.hash(first, *inner, end))
+def _kept_runs(units: Column) -> Column:
+    """Hashes of the runs of ``K`` units whose smallest unit is the first or the last one."""
+
+    def kept(units: Column) -> Column:
+        def run(first: Column, i: Column) -> Column:
+            inner = [F.get(units, i + j) for j in range(1, K - 1)]
+            end = F.get(units, i + (K - 1))
+            at_start = reduce(and_, (first <= unit for unit in inner))
+            at_end = reduce(and_, (end <= unit for unit in inner))
+            return F.when((i <= F.size(units) - K) & (at_start | at_end), F.hash(first, *inner, end))
+
+        return F.array_compact(F.transform(units, run))
+
+    return _with(units, kept)
+
+
+def _words(text: Column) -> Column:
+    """Hashes of what stands between spaces, tabs and line ends, long words by character."""
+    words = F.split(F.translate(text, "\n\r\t", "   "), " ")
+    parts = F.transform(
+        words, lambda word: F.when(F.length(word) > LONGEST_WORD, F.split(word, "")).otherwise(F.array(word))
+    )
+    return F.transform(F.flatten(parts), lambda word: F.xxhash64(word))
 
-    found = hashed.withColumn(anchors, F.array_compact(F.transform("_words", kept)))
-    whole = F.array(F.hash("_words"))
-    return found.withColumn(
-        anchors, F.when(F.size(anchors) > 0, F.col(anchors)).otherwise(whole)
-    ).drop("_words")
+
+def _characters(text: Column) -> Column:
+    """Hashes of every three characters in a row."""
+
+    def threes(letters: Column) -> Column:
+        return F.transform(
+            F.slice(letters, 1, F.greatest(F.size(letters) - 2, F.lit(0))),
+            lambda letter, i: F.xxhash64(letter, F.get(letters, i + 1), F.get(letters, i + 2)),
+        )
+
+    return _with(F.split(text, ""), threes)
+
+
+def anchors(text: Column) -> Column:
+    """Hashes (array<int>) of the kept runs of each text, in text order.
+
+    Texts of fewer than ``SHORT_TEXT`` characters have those of their characters first.  A text
+    that keeps no run, as one of a few characters may, has a single anchor made of the
+    whole text; NULL counts as empty.
+    """
+    text = F.coalesce(text, F.lit(""))
+    short = F.when(F.length(text) < SHORT_TEXT, _kept_runs(_characters(text))).otherwise(F.array().cast("array<int>"))
+    found = F.concat(short, _kept_runs(_words(text)))
+    return _with(found, lambda runs: F.when(F.size(runs) > 0, runs).otherwise(F.array(F.hash(text))))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -93,14 +130,16 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     starts = _range_starts(rows, key)
     if not starts:
         return rows.select("*", *(F.col(c).alias(f"next_{c}") for c in columns))
-    number = _range_of(F.col(key), starts) - 1
-    before = F.pmod(F.col("_range") - 1, F.lit(len(starts)))
+    place = _range_of(F.col(key), starts) - 1
     is_first = F.array_contains(F.array(*(F.lit(s).cast("long") for s in starts)), F.col(key))
-    own = F.struct(F.col("_range").alias("range"), F.lit(False).alias("copied"))
+    # the row's own columns stay in a struct, where no name can clash
+    ranged = rows.select(F.struct("*").alias("row"), place.alias("range"), is_first.alias("is_first"))
+    before = F.pmod(F.col("range") - 1, F.lit(len(starts)))
+    own = F.struct("range", F.lit(False).alias("copied"))
     copied = F.struct(before.alias("range"), F.lit(True).alias("copied"))
-    placed = rows.withColumn("_range", number).withColumn(
-        "_place", F.explode(F.when(is_first, F.array(own, copied)).otherwise(F.array(own)))
+    placed = ranged.select(
+        "row", F.explode(F.when(F.col("is_first"), F.array(own, copied)).otherwise(F.array(own))).alias("place")
     )
-    order = Window.partitionBy("_place.range").orderBy("_place.copied", key)
-    following = placed.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
-    return following.filter(~F.col("_place.copied")).drop("_range", "_place")
+    order = Window.partitionBy("place.range").orderBy("place.copied", f"row.{key}")
+    following = placed.select("row", "place", *(F.lead(f"row.{c}").over(order).alias(f"next_{c}") for c in columns))
+    return following.filter(~F.col("place.copied")).select("row.*", *(f"next_{c}" for c in columns))
