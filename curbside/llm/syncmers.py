@@ -141,5 +141,7 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
         "row", F.explode(F.when(F.col("is_first"), F.array(own, copied)).otherwise(F.array(own))).alias("place")
     )
     order = Window.partitionBy("place.range").orderBy("place.copied", f"row.{key}")
-    following = placed.select("row", "place", *(F.lead(f"row.{c}").over(order).alias(f"next_{c}") for c in columns))
-    return following.filter(~F.col("place.copied")).select("row.*", *(f"next_{c}" for c in columns))
+    following = placed.select("row", "place", F.lead("row").over(order).alias("next"))
+    return following.filter(~F.col("place.copied")).select(
+        "row.*", *(F.col(f"next.{c}").alias(f"next_{c}") for c in columns)
+    )
