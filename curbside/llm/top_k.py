@@ -1,10 +1,11 @@
 """Exact top-k search by inner product, with sorted lists read from the top.
 
-The components of the vectors are dealt into a few groups.  For a query, each group gives a
-list of all candidates sorted by their partial score.  The lists are read from the top in
-step: what has been read gives each candidate a lower and an upper bound of its score, and
-what has not been read cannot exceed the last value read.  Reading stops when no other
-candidate can reach the k best; only those still in question are scored in full.
+Each component of the vectors is a list of all candidates, sorted by value.  A query reads it from
+the end that the component's sign favours.  What an entry adds to the score is counted from the
+worst entry of its list, so it is never negative: the sum of the entries read is a lower bound of
+a candidate's score, and the upper bound adds what its unread entries can still bring.  Every list
+is read down to the same gain, which falls step by step.  Reading stops when few candidates can
+still reach the k best; only their scores are worked out in full.
 
 Queries and candidates meet block by block.  Every block pair returns its k best per query,
 so a task holds two blocks at a time and the final ranking sees k rows per block.
@@ -12,15 +13,16 @@ so a task holds two blocks at a time and the final ranking sees k rows per block
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GROUPS = 4
-QUERY_ROWS, CANDIDATE_ROWS = 2048, 1024
+QUERY_ROWS, CANDIDATE_ROWS = 2048, 8192
+#: Parts of the largest gain down to which the lists are read, step by step; 0 reads them whole.
+STEPS = (0.5, 0.25, 0.125, 0.09, 0.06, 0.04, 0.02, 0.0)
+#: Reading stops when at most one candidate in so many is still in question.
+RESOLVED = 32
 
 
 def quantized(vector: Column, levels: int = 256) -> Column:
@@ -31,27 +33,50 @@ def quantized(vector: Column, levels: int = 256) -> Column:
     return F.when(usable, F.transform(wide, lambda x: F.floor(x * levels).cast("double")))
 
 
-def best_by_bounds(partial: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each query, the candidates that can be among its ``k`` best.
-
-    ``partial`` holds the partial scores: groups x queries x candidates.  Ties with the k-th
-    best are kept.
-    """
-    groups, queries, size = partial.shape
-    lowest = partial.min(axis=2)
-    open_queries, depth = np.arange(queries), min(size, max(16, 4 * k))
-    while len(open_queries):
-        lists = partial[:, open_queries]
-        last = np.partition(lists, size - depth, axis=2)[:, :, size - depth]
-        read = lists >= last[:, :, None]
-        lower = np.where(read, lists, lowest[:, open_queries, None]).sum(axis=0)
-        upper = np.where(read, lists, last[:, :, None]).sum(axis=0)
-        wanted = max(0, size - k)
-        kth = np.partition(lower, wanted, axis=1)[:, wanted]
-        finished = (last.sum(axis=0) < kth) | (depth == size)
-        for row in np.flatnonzero(finished).tolist():
-            yield int(open_queries[row]), np.flatnonzero(upper[row] >= kth[row])
-        open_queries, depth = open_queries[~finished], min(size, depth * 4)
+class SortedLists:
+    """Candidates (rows of whole numbers) as one sorted list per component."""
+
+    def __init__(self, rows: np.ndarray):
+        self.size = len(rows)
+        self.order = np.ascontiguousarray(np.argsort(rows, axis=0, kind="stable").T.astype(np.int32))
+        self.values = np.take_along_axis(np.ascontiguousarray(rows.T), self.order, axis=1)
+
+    def possible_best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+        """The candidates that can be among the ``k`` best, ties with the k-th included, and how
+        many list entries were read to tell."""
+        used = np.flatnonzero(query)
+        weights, low, high = query[used], self.values[used, 0], self.values[used, -1]
+        ranges = np.abs(weights) * (high - low)
+        gained, count = np.zeros(self.size), np.zeros(self.size)
+        depth = np.zeros(len(used), dtype=np.int64)
+        possible = np.arange(self.size)
+        for step in STEPS:
+            if len(possible) <= max(k, self.size // RESOLVED):
+                break
+            least = step * ranges.max(initial=0)
+            rows, gains = [], []
+            for i in np.flatnonzero(ranges > least).tolist():
+                component, weight, done = used[i], weights[i], depth[i]
+                values, order = self.values[component], self.order[component]
+                if weight > 0:
+                    until = np.searchsorted(values, low[i] + least / weight, side="right")
+                    part, worst = slice(until, self.size - done), low[i]
+                    depth[i] = self.size - until
+                else:
+                    depth[i] = np.searchsorted(values, high[i] + least / weight, side="left")
+                    part, worst = slice(done, depth[i]), high[i]
+                rows.append(order[part])
+                gains.append((values[part] - worst) * weight)
+            if rows:
+                read = np.concatenate(rows)
+                gained += np.bincount(read, np.concatenate(gains), self.size)
+                count += np.bincount(read, minlength=self.size)
+            begun = ranges > least
+            upper = gained + ranges[~begun].sum() + (begun.sum() - count) * least
+            kth = np.partition(gained, max(0, self.size - k))[max(0, self.size - k)]
+            # scores are whole numbers, so half a point covers the rounding of the bounds
+            possible = np.flatnonzero(upper >= kth - 0.5)
+        return possible, int(depth.sum())
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -73,13 +98,14 @@ def _search_block(table: pa.Table, k: int) -> pa.Table:
     query_ids, candidate_ids = ids[is_query], ids[~is_query]
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     if len(queries) and len(candidates):
-        lists = np.stack([queries[:, g::GROUPS] @ candidates[:, g::GROUPS].T for g in range(GROUPS)])
-        # one more than k, as a query may find itself
-        for q, possible in best_by_bounds(lists, k + 1):
-            possible = possible[candidate_ids[possible] != query_ids[q]]
-            score = lists[:, q, possible].sum(axis=0)
+        lists = SortedLists(candidates)
+        for query, query_id in zip(queries, query_ids):
+            # one more than k, as a query may find itself
+            possible, _ = lists.possible_best(query, k + 1)
+            possible = possible[candidate_ids[possible] != query_id]
+            score = candidates[possible] @ query
             best = np.lexsort((candidate_ids[possible], -score))[:k]
-            found.append((np.full(len(best), query_ids[q]), candidate_ids[possible][best], score[best]))
+            found.append((np.full(len(best), query_id), candidate_ids[possible][best], score[best]))
     columns = [np.concatenate(column) for column in zip(*found)] or [np.empty(0)] * 3
     types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()}
     return pa.table({name: pa.array(c.astype(np.int64), t) for (name, t), c in zip(types.items(), columns)})

@@ -1,10 +1,10 @@
-"""Whitening against NumPy on small tables with copies, odd values and missing variance."""
+"""Whitening and top-k search against NumPy on small tables with copies, odd values and ties."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbside.llm import jobs, whitening
+from curbside.llm import jobs, top_k, whitening
 
 
 def _result(rows, **options):
@@ -53,3 +53,45 @@ def test_whitening_job_drops_unusable_vectors(spark, tmp_path):
     found = jobs.whitened_vectors(spark, str(tmp_path))
     assert found.count() == 50 * 16 and found.agg(F.max("vec_id"), F.max("component")).first() == (49, 16)
     assert found.agg(F.max("identity_error")).first()[0] < 1e-9
+
+
+def test_sorted_lists_are_read_in_part_and_lose_no_candidate():
+    draw = np.random.default_rng(5)
+    normal = np.floor(draw.normal(size=(3000, 12)) * 256)
+    sparse = draw.poisson(0.1, (3000, 12)).astype(float)
+    few_values = draw.integers(-1, 2, (3000, 12)).astype(float)
+    few_values[:, 3] = 7
+    shares = []
+    for rows in (normal, sparse, few_values):
+        lists, read = top_k.SortedLists(rows), 0
+        for query in rows[:40]:
+            possible, entries = lists.possible_best(query, 5)
+            scores = rows @ query
+            assert np.isin(np.flatnonzero(scores >= np.sort(scores)[-5]), possible).all()
+            read += entries
+        shares.append(read / (40 * rows.size))
+    assert shares[0] < 0.8 and shares[1] < 0.15 and shares[2] < 1
+
+
+def test_sorted_lists_of_few_candidates_and_queries_of_zeros():
+    rows = np.array([[1.0, -2.0], [3.0, 0.0]])
+    lists = top_k.SortedLists(rows)
+    assert lists.possible_best(np.array([1.0, 1.0]), 5)[0].tolist() == [0, 1]
+    many = top_k.SortedLists(np.arange(200.0).reshape(100, 2))
+    assert len(many.possible_best(np.zeros(2), 5)[0]) == 100
+
+
+def test_nearest_vectors_job_equals_brute_force(spark, tmp_path):
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(120, 8)).astype(np.float32).round(1)
+    vectors[60:70] = vectors[0]
+    data = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)] + [(150, None), (151, [float("nan")] * 8)]
+    spark.createDataFrame(data, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in jobs.nearest_vectors(spark, str(tmp_path)).collect()}
+    whole = np.floor(vectors.astype(float) * 256).astype(int)
+    expected = {}
+    for query in (0, 50, 100):
+        scores = whole @ whole[query]
+        best = sorted((i for i in range(120) if i != query), key=lambda i: (-scores[i], i))[:5]
+        expected |= {(query, rank): (i, scores[i]) for rank, i in enumerate(best, 1)}
+    assert found == expected
