@@ -4,8 +4,9 @@ Each component of the vectors is a list of all candidates, sorted by value.  A q
 the end that the component's sign favours.  What an entry adds to the score is counted from the
 worst entry of its list, so it is never negative: the sum of the entries read is a lower bound of
 a candidate's score, and the upper bound adds what its unread entries can still bring.  Every list
-is read down to the same gain, which falls step by step.  Reading stops when few candidates can
-still reach the k best; only their scores are worked out in full.
+is read down to the same gain, which falls step by step.  After each step the k candidates in the lead are scored in full, which sets
+the bar for the others.  Reading stops when few others can still reach it; only their scores are
+worked out in full too.
 
 Queries and candidates meet block by block.  Every block pair returns its k best per query,
 so a task holds two blocks at a time and the final ranking sees k rows per block.
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 
 QUERY_ROWS, CANDIDATE_ROWS = 2048, 8192
 #: Parts of the largest gain down to which the lists are read, step by step; 0 reads them whole.
-STEPS = (0.5, 0.25, 0.125, 0.09, 0.06, 0.04, 0.02, 0.0)
+STEPS = (0.4, 0.1, 0.05, 0.025, 0.0)
 #: Reading stops when at most one candidate in so many is still in question.
-RESOLVED = 32
+RESOLVED = 4
+#: Added to every gain, so that one sum of whole gains holds their number in its fraction.
+TICK = 2.0**-13
 
 
 def quantized(vector: Column, levels: int = 256) -> Column:
@@ -37,8 +40,8 @@ class SortedLists:
     """Candidates (rows of whole numbers) as one sorted list per component."""
 
     def __init__(self, rows: np.ndarray):
-        self.size = len(rows)
-        self.order = np.ascontiguousarray(np.argsort(rows, axis=0, kind="stable").T.astype(np.int32))
+        self.rows, self.size = rows, len(rows)
+        self.order = np.ascontiguousarray(np.argsort(rows, axis=0, kind="stable").T)
         self.values = np.take_along_axis(np.ascontiguousarray(rows.T), self.order, axis=1)
 
     def possible_best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, int]:
@@ -47,36 +50,34 @@ class SortedLists:
         used = np.flatnonzero(query)
         weights, low, high = query[used], self.values[used, 0], self.values[used, -1]
         ranges = np.abs(weights) * (high - low)
-        gained, count = np.zeros(self.size), np.zeros(self.size)
-        depth = np.zeros(len(used), dtype=np.int64)
+        least_score = np.minimum(weights * low, weights * high).sum()
+        total = np.zeros(self.size)
+        lists = list(zip(used.tolist(), weights.tolist(), np.where(weights > 0, low, high).tolist()))
+        depth = [0] * len(lists)
         possible = np.arange(self.size)
         for step in STEPS:
             if len(possible) <= max(k, self.size // RESOLVED):
                 break
             least = step * ranges.max(initial=0)
-            rows, gains = [], []
             for i in np.flatnonzero(ranges > least).tolist():
-                component, weight, done = used[i], weights[i], depth[i]
-                values, order = self.values[component], self.order[component]
+                component, weight, worst = lists[i]
+                values, done = self.values[component], depth[i]
+                # entries that gain more than ``least``, less those read before
                 if weight > 0:
-                    until = np.searchsorted(values, low[i] + least / weight, side="right")
-                    part, worst = slice(until, self.size - done), low[i]
-                    depth[i] = self.size - until
+                    until = int(values.searchsorted(worst + least / weight, "right"))
+                    part, depth[i] = slice(until, self.size - done), self.size - until
                 else:
-                    depth[i] = np.searchsorted(values, high[i] + least / weight, side="left")
-                    part, worst = slice(done, depth[i]), high[i]
-                rows.append(order[part])
-                gains.append((values[part] - worst) * weight)
-            if rows:
-                read = np.concatenate(rows)
-                gained += np.bincount(read, np.concatenate(gains), self.size)
-                count += np.bincount(read, minlength=self.size)
+                    depth[i] = int(values.searchsorted(worst + least / weight, "left"))
+                    part = slice(done, depth[i])
+                total[self.order[component, part]] += values[part] * weight + (TICK - worst * weight)
+            gained = np.floor(total)
+            count = (total - gained) / TICK
             begun = ranges > least
             upper = gained + ranges[~begun].sum() + (begun.sum() - count) * least
-            kth = np.partition(gained, max(0, self.size - k))[max(0, self.size - k)]
+            leaders = np.argpartition(gained, max(0, self.size - k))[-k:]
             # scores are whole numbers, so half a point covers the rounding of the bounds
-            possible = np.flatnonzero(upper >= kth - 0.5)
-        return possible, int(depth.sum())
+            possible = np.flatnonzero(upper >= (self.rows[leaders] @ query).min() - least_score - 0.5)
+        return possible, sum(depth)
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -117,7 +118,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_id", vec
 
     A row is never its own answer, a query with fewer than ``k`` other rows gets them all, and
     rows with a NULL key or vector take no part.  Components must be whole numbers with sums
-    below 2**53; a shorter vector counts as filled with zeros.
+    below 2**38, at most 8,000 of them; a shorter vector counts as filled with zeros.
     """
     usable = vectors.select(
         F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("is_query")
