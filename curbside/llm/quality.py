@@ -110,12 +110,15 @@ def fit(
     per_class: int = 3000,
     dictionary_bytes: int = 64 << 10,
     seed: int = 29,
+    pieces: int = 2,
+    piece_chars: int = 1000,
 ) -> QualityModel:
     """Fit on about ``per_class`` labelled texts of each class.
 
-    Half of the sample gives the dictionaries two pieces of 1,000 characters per text, the
-    other half, weighted back to the classes' true shares, sets the curve.  Only those
-    pieces and one number per text reach the driver.  Rows with a NULL label are ignored;
+    Half of the sample gives the dictionaries ``pieces`` pieces per text, of up to
+    ``piece_chars`` characters from anywhere in it; this bounds what reaches the driver however
+    long the texts are.  The other half, weighted back to the classes' true shares and measured
+    over whole texts, sets the curve.  It sends the driver one number per text.  Rows with a NULL label are ignored;
     without any label every score is 0.5.
     """
     rated = labels.select(F.col(key), F.col(label).cast("int").alias("label"))
@@ -128,13 +131,13 @@ def fit(
     for_dictionary = hash_fraction(F.col(key), seed + 1) < 0.5
 
     def piece(n: int) -> Column:
-        room = F.greatest(F.length("body") - 1000, F.lit(0)) + 1
-        return F.substring("body", F.pmod(F.xxhash64(F.col(key), F.lit(n)), room).cast("int") + 1, F.lit(1000))
+        room = F.greatest(F.length("body") - piece_chars, F.lit(0)) + 1
+        return F.substring("body", F.pmod(F.xxhash64(F.col(key), F.lit(n)), room).cast("int") + 1, F.lit(piece_chars))
 
-    pieces = sample.filter(for_dictionary).select("label", piece(1).alias("a"), piece(2).alias("b"))
+    cut = F.array(*(piece(n + 1) for n in range(pieces)))
     texts: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in sorted(pieces.collect()):
-        texts[row["label"]] += [row["a"].encode(), row["b"].encode()]
+    for value, parts in sorted(sample.filter(for_dictionary).select("label", cut).collect()):
+        texts[value] += [part.encode() for part in parts]
     good = train_dictionary(texts[1], dictionary_bytes)
     bad = train_dictionary(texts[0], dictionary_bytes)
     measured = sample.filter(~for_dictionary).select(
