@@ -215,3 +215,18 @@ def test_county_jobs_return_one_prediction_per_test_row(spark):
         assert found.columns == ["summons_number", "target", "prediction"] and found.count() == expected
     sums = jobs.county_confusion_matrix(spark, tables).groupBy("model").agg(F.sum("n")).collect()
     assert len(sums) == 4 and all(total == expected for _, total in sums)
+
+
+def test_merged_rows_give_the_same_tree_as_all_tickets(spark):
+    # made-up tickets: 600 rows of 12 kinds
+    rows = [("train", n % 4 // 2, [float(n % 4), float(n % 3)]) for n in range(600)]
+    train = spark.createDataFrame(rows, "split string, target int, features array<double>")
+    merged = models.merge_equal_rows(train)
+    assert merged.count() == 12 and merged.agg(F.sum("weight")).first()[0] == 600
+    labels = models.LabelMap.from_train(train)
+    fitted = models.fit_models(train, labels, ["decision_tree", "one_vs_rest_gbt"])
+    single = models.estimators()["decision_tree"].fit(
+        models._model_input(train.withColumn("weight", F.lit(1.0)), labels)
+    )
+    assert fitted["decision_tree"].toDebugString.split("\n")[1:] == single.toDebugString.split("\n")[1:]
+    assert len(fitted["one_vs_rest_gbt"].models) == 2
