@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +28,10 @@ def ticket_attribute_rules(
     """Rules "tickets with these attributes mostly have that one too": ``given, implied, n,
     support, confidence, lift``, from sets that at least ``min_percent`` of all tickets have.
 
-    A frequent-pattern tree finds the sets.  A ticket has ``2 ** len(columns)`` of them, so at
-    most ``100 / min_percent`` times as many are frequent, whatever the number of tickets.
+    Only attributes that are frequent by themselves can be in a frequent set.  Tickets that agree
+    in these are counted together, and so are the sets that they have.  A ticket has
+    ``2 ** len(columns)`` sets, so at most ``100 / min_percent`` times as many are frequent,
+    whatever the number of tickets.
     """
     texts = [F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in columns]
     baskets = stage(tickets.select(F.array_compact(F.array(*texts)).alias("items")), "ticket-attributes")
@@ -39,12 +40,18 @@ def ticket_attribute_rules(
         return tickets.sparkSession.createDataFrame(
             [], "given array<string>, implied string, n long, support double, confidence double, lift double"
         )
-    # slightly below the limit, as rounding may lift it above a set that just reaches it
-    found = FPGrowth(itemsCol="items", minSupport=min_percent / 100 * (1 - 1e-9)).fit(baskets).freqItemsets
-    sets = stage(
-        found.filter(F.col("freq") * 100 >= total * min_percent).select(F.array_sort("items").alias("items"), "freq"),
-        "frequent-attributes",
+    def frequent(counts: DataFrame) -> DataFrame:
+        return counts.filter(F.col("freq") * 100 >= total * min_percent)
+
+    single = frequent(baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("freq")))
+    # at most 100 / min_percent values of each column
+    known = F.lit([row["item"] for row in single.collect()]).cast("array<string>")
+    alike = baskets.groupBy(F.array_sort(F.array_intersect("items", known)).alias("items")).agg(F.count("*").alias("freq"))
+    subsets = F.expr(
+        "transform(sequence(1, shiftleft(1, size(items)) - 1), way -> filter(items, (x, i) -> getbit(way, i) = 1))"
     )
+    found = alike.filter(F.size("items") > 0).select(F.explode(subsets).alias("items"), "freq")
+    sets = stage(frequent(found.groupBy("items").agg(F.sum("freq").alias("freq"))), "frequent-attributes")
     rules = sets.filter(F.size("items") > 1).select(
         F.explode("items").alias("implied"), "items", F.col("freq").alias("n")
     )
