@@ -230,3 +230,16 @@ def test_merged_rows_give_the_same_tree_as_all_tickets(spark):
     )
     assert fitted["decision_tree"].toDebugString.split("\n")[1:] == single.toDebugString.split("\n")[1:]
     assert len(fitted["one_vs_rest_gbt"].models) == 2
+
+
+def test_boosted_trees_read_numbers_by_their_ranges(spark):
+    # made-up tickets: the county changes at 300 of 600 numbers, the weekday has two values
+    rows = [("train" if n % 3 else "test", n, n // 300, [float(n % 2), float(n)]) for n in range(600)]
+    features = spark.createDataFrame(rows, "split string, summons_number long, target int, features array<double>")
+    starts = models.range_starts(models.merge_equal_rows(features))
+    assert list(starts) == [1] and len(starts[1]) == models.RANGES
+    read = features.select(models.in_ranges(F.col("features"), starts).alias("f"), "features").collect()
+    assert all(r.f[0] == r.features[0] for r in read)
+    assert [r.f[1] for r in read] == sorted(r.f[1] for r in read) and len({r.f[1] for r in read}) == models.RANGES
+    found = models.single_model_predictions(features, "one_vs_rest_gbt")
+    assert found.count() == 200 and found.filter("target <> prediction").count() <= 6
