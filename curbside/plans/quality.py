@@ -36,18 +36,18 @@ def with_failed_rules(records: DataFrame, col_name: str = "failed_rules") -> Dat
 
 
 def validate(records: DataFrame, path: str) -> DataFrame:
-    """Check every record once and write them all to ``path``, partitioned by
-    ``outcome`` (``passed`` or ``quarantined``) with the names of the failed checks;
-    return the quarantine: one row per quarantined record and failed check.
-
-    One scan and one write of the records serve both outcomes; the quarantine is read
-    from its own partition only, and ``passed_records(path)`` reads the clean ones
-    with their columns unchanged."""
-    checked = with_failed_rules(records).withColumn(
-        "outcome",
-        F.when(F.size("failed_rules") == 0, F.lit("passed")).otherwise(F.lit("quarantined")),
-    )
-    table = write_table(checked, path, partition_by=["outcome"])
+    """Check every record and write them all under ``path``, in one folder per ``outcome``
+    (``passed`` or ``quarantined``), with the names of the failed checks; return the
+    quarantine: one row per quarantined record and failed check.
+
+    Each outcome is filtered and written by itself: a write that deals rows to folders would
+    sort all records first.  The quarantine is read from its own folder only, and
+    ``passed_records(path)`` reads the clean ones with their columns unchanged."""
+    checked = with_failed_rules(records)
+    has_passed = F.size("failed_rules") == 0
+    write_table(checked.filter(has_passed), os.path.join(path, "outcome=passed"))
+    write_table(checked.filter(~has_passed), os.path.join(path, "outcome=quarantined"))
+    table = records.sparkSession.read.parquet(path)
     return table.filter(F.col("outcome") == "quarantined").select(
         *records.columns, F.explode("failed_rules").alias("rule")
     )

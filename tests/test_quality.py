@@ -101,3 +101,18 @@ def test_upsert_completes_what_a_stopped_run_has_begun(spark, tmp_path, monkeypa
     current = quality.upsert_latest(frame(spark, third), table)
     found = {r.summons_number: (r.plate_id, r.versions) for r in current.collect()}
     assert found == {n: ("B", 2) for n in range(40)} | {100: ("C", 1)}
+
+
+def test_validation_does_not_sort_records_into_folders(spark, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    def refuse(*_):
+        raise AssertionError("a write that deals rows to folders sorts them first")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", refuse)
+    # made-up records: one passes, one has neither a number nor a date
+    columns = "summons_number long, issue_date string, violation_time string, vehicle_expiration_date int"
+    records = spark.createDataFrame([(1, "07/04/2021", "0900A", 20220101), (None, "?", None, None)], columns)
+    failed = quality.validate(records, str(tmp_path / "checked")).collect()
+    assert sorted(r.rule for r in failed) == ["bad_issue_date", "missing_summons_number"]
+    assert quality.passed_records(spark, str(tmp_path / "checked")).collect() == records.filter("summons_number = 1").collect()
