@@ -5,17 +5,19 @@ apart by their occurrence number.  A sketch takes the few runs with the smallest
 keeps them in text order, so two texts agree in it if they share the runs and their order:
 the chance grows with their edit similarity, not only with the words they have in common.
 
-Texts that agree in a sketch form a bucket.  Each is first compared with a few of the bucket's
-texts only, which joins most copies at a cost that grows with the number of texts.  Where several
-groups remain, all their texts are compared; word counts rule out most of these pairs.  Narrow
-sketches of few runs find distant copies; wide ones of more runs keep texts apart that share
-just a common passage.  An edit spoils five runs of five words but only two of two, so sketches
-of these short runs find copies with edits all over the text.  A banded alignment of the two word sequences decides, and links are
-followed through to whole groups.
+Texts that agree in a sketch form a bucket.  Each is first compared with the first texts of its
+buckets only, which joins most copies at a cost that grows with the number of texts.  All texts of
+buckets where several groups remain meet again by their rarest words, of which similar texts always
+share one; word counts rule out most of these pairs.  Narrow sketches of few runs find distant
+copies; wide ones of more runs keep texts apart that share just a common passage.  An edit spoils
+five runs of five words but only two of two, so sketches of these short runs find copies with edits
+all over the text.  A banded alignment of the two word sequences decides, and links are followed
+through to whole groups.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -34,9 +36,8 @@ SIMILARITY = 0.8
 SKETCHES, NARROW, WIDE = 12, 3, 6
 #: Sketches of runs of ``SHORT_WORDS`` words, each of the ``NARROW`` smallest.
 SHORT_SKETCHES, SHORT_WORDS = 24, 2
-#: How often buckets are compared with first texts before all their other texts are, and how many
-#: of them a bucket of several groups gets in each turn after the first one.
-TURNS, FIRSTS = 3, 4
+#: Hash values by which words are counted, to tell rare from common ones.
+WORD_SLOTS = 1 << 16
 #: Counters in a text's word profile, and about how many texts of a bucket form a block.
 COUNTERS, BLOCK_TEXTS = 512, 1024
 BATCH_BYTES = 1 << 20
@@ -227,7 +228,7 @@ def is_similar(first: Column, second: Column, similarity: float = SIMILARITY) ->
 
 
 def _buckets(sketches: DataFrame, similarity: float) -> DataFrame:
-    """``bucket, short, id, words`` for all sketches; ``short``: whether it is one of short runs.
+    """``bucket, id, words`` for all sketches.
 
     Texts of like length share one of two neighbouring length classes; all but the wide buckets are
     split by them, so that short texts do not meet long ones.
@@ -240,38 +241,72 @@ def _buckets(sketches: DataFrame, similarity: float) -> DataFrame:
 
     narrow, wide = by_length(SHORT_SKETCHES, SKETCHES), F.slice("keys", SHORT_SKETCHES + SKETCHES + 1, SKETCHES)
     every = F.concat(*by_length(0, SHORT_SKETCHES), *narrow, wide)
-    members = sketches.select("id", "words", F.posexplode(every).alias("place", "bucket"))
-    return members.select("bucket", (F.col("place") < 2 * SHORT_SKETCHES).alias("short"), "id", "words")
+    return sketches.select(F.explode(every).alias("bucket"), "id", "words")
 
 
-def _with_firsts(members: DataFrame, turn: int) -> DataFrame:
-    """The members of every bucket that still holds several groups (``root``), each with the
-    bucket's ``firsts``.  In turn 0 that is the least id, later a few that a hash picks.
+def _with_first(members: DataFrame) -> DataFrame:
+    """The members of every bucket of several texts but its ``first``, the one with the least id.
 
     The firsts are written before the join, so that Spark can split a bucket that holds a
     large part of all texts over several tasks.
     """
-    orders = [F.col("id")] if turn == 0 else [F.xxhash64("id", "bucket", F.lit(i)) for i in range(FIRSTS)]
-    firsts = (
-        members.groupBy("bucket")
-        .agg(
-            F.array(*(F.min(F.struct(order.alias("order"), "id", "words", "root")) for order in orders)).alias("firsts"),
-            F.min("root").alias("low"),
-            F.max("root").alias("high"),
-        )
-        .filter("low < high")
-        .select("bucket", "firsts")
-    )
-    return members.join(stage(firsts, "bucket-firsts"), "bucket")
+    firsts = members.groupBy("bucket").agg(F.min(F.struct("id", "words")).alias("first"), F.max("id").alias("last"))
+    firsts = stage(firsts.filter("first.id < last").select("bucket", "first"), "bucket-firsts")
+    return members.join(firsts, "bucket").filter("id <> first.id")
 
 
-def _candidates(met: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of members and firsts of different groups whose lengths allow the similarity."""
-    shorter, longer = F.least("words", "first.words"), F.greatest("words", "first.words")
-    pairs = met.withColumn("first", F.explode("firsts")).filter(
-        (F.col("root") != F.col("first.root")) & (shorter >= longer * similarity)
-    )
-    return pairs.select(F.least("id", "first.id").alias("a"), F.greatest("id", "first.id").alias("b")).distinct()
+def _with_root(texts: DataFrame, groups: DataFrame, node: str = "id", root: str = "root") -> DataFrame:
+    """``texts`` with the ``root`` of each one's group; a text in no group is its own."""
+    found = groups.select(F.col("node").alias(node), F.col("root").alias(root))
+    return texts.join(found, node, "left").withColumn(root, F.coalesce(root, node))
+
+
+def _open_ids(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id, words, root`` of all texts in buckets that still hold several groups."""
+    members = stage(_with_root(met.select("bucket", "id", "words"), groups), "buckets")
+    several = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    return members.join(stage(several.select("bucket"), "open-buckets"), "bucket").select("id", "words", "root").distinct()
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have a word that falls to each of ``WORD_SLOTS`` hash values."""
+    counts = np.zeros(WORD_SLOTS, dtype=np.int64)
+    for batch in batches:
+        for part in row_slices(batch.column("text"), BATCH_BYTES):
+            runs = np.concatenate([labelled_runs(words, 1) for words in word_hashes(part)])
+            counts += np.bincount((runs % np.uint64(WORD_SLOTS)).astype(np.int64), minlength=WORD_SLOTS)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(WORD_SLOTS)), pa.array(counts)], ["slot", "n"])
+
+
+def rarest_words(words: np.ndarray, counts: np.ndarray, similarity: float) -> np.ndarray:
+    """The rarest words of a text, repeated ones told apart, as ``counts`` ranks them: one more
+    than the edits that the similarity allows.
+
+    Similar texts have at least one of them in common: the one that ends its rarest words first
+    in the common order cannot have lost them all.
+    """
+    runs = labelled_runs(words, 1)
+    order = np.lexsort((runs, counts[(runs % np.uint64(len(counts))).astype(np.int64)]))
+    return runs[order[: int(len(runs) * (1 - similarity) + 1e-9) + 1]]
+
+
+def _by_rare_words(texts: DataFrame, similarity: float) -> DataFrame:
+    """``bucket, id, words, root`` of ``texts``: one bucket for each of a text's rarest words."""
+    slots = texts.select("text").mapInArrow(_count_words, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    counts = np.zeros(WORD_SLOTS, dtype=np.int64)
+    for slot, n in slots.collect():
+        counts[slot] = n
+
+    @F.arrow_udf("array<long>")
+    def rarest(texts: pa.Array) -> pa.Array:
+        found = [
+            rarest_words(words, counts, similarity).view(np.int64)
+            for part in row_slices(texts, BATCH_BYTES)
+            for words in word_hashes(part)
+        ]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return texts.select(F.explode(rarest("text")).alias("bucket"), "id", "words", "root")
 
 
 def _profile(texts: pa.Array) -> pa.Array:
@@ -375,27 +410,28 @@ def _similar_pairs(pairs: DataFrame, body: DataFrame, similarity: float) -> Data
 def _linked_groups(sketches: DataFrame, body: DataFrame, similarity: float) -> DataFrame:
     """``node, root`` of all texts that resemble another one.
 
-    A text may resemble members of its buckets but not their first texts.  A first text has met
-    its whole bucket after one turn and leaves it; if several groups remain there, the next turn
-    has other firsts.  After ``TURNS`` turns, what is left are mostly buckets of texts that share
-    a passage but are not similar.  All their texts are compared, as some may still be copies;
-    buckets of short runs are left out there, as common phrases fill them.
+    Every text is compared with the first texts of its buckets: with one of them at first, which
+    joins most copies, then with those of other groups.  A text may resemble members of its buckets
+    but not their first texts.  So all texts of buckets that still hold several groups meet again
+    by their rarest words, of which similar texts share at least one.  Texts that have just a common
+    passage or common phrases share a bucket but hardly any rare word.
     """
-    members, groups = _buckets(sketches, similarity).withColumn("root", F.col("id")), None
-    for turn in range(TURNS):
-        members = stage(members, "buckets") if turn else members
-        met = stage(_with_firsts(members, turn), "bucket-members")
-        pairs = stage(_candidates(met, similarity), "candidates")
-        links = stage(_similar_pairs(pairs, body, similarity), "links")
-        groups = stage(components(links if groups is None else links.union(groups)), "groups")
-        members = (
-            met.filter(~F.array_contains("firsts.id", F.col("id")))
-            .select("bucket", "short", "id", "words")
-            .join(groups.withColumnRenamed("node", "id"), "id", "left")
-            .withColumn("root", F.coalesce("root", "id"))
-        )
-    pairs = stage(_remaining_pairs(stage(members.filter("NOT short"), "buckets"), body, similarity), "candidates")
-    links = stage(_similar_pairs(pairs, body, similarity), "links")
+    met = stage(_with_first(_buckets(sketches, similarity)), "bucket-members")
+    shorter, longer = F.least("words", "first.words"), F.greatest("words", "first.words")
+    pairs = met.filter(shorter >= longer * similarity).select(F.col("first.id").alias("a"), F.col("id").alias("b"))
+    pairs = stage(pairs.distinct(), "pairs")
+    one_each = stage(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "candidates")
+    links = stage(_similar_pairs(one_each, body, similarity), "links")
+    groups = stage(components(links), "groups")
+    others = _with_root(_with_root(pairs, groups, "a", "root_a"), groups, "b", "root_b").filter("root_a <> root_b")
+    others = stage(others.join(one_each, ["a", "b"], "left_anti").select("a", "b"), "candidates")
+    links = stage(_similar_pairs(others, body, similarity), "links")
+    groups = stage(components(links.union(groups)), "groups")
+    left = stage(_open_ids(met, groups), "open-ids")
+    texts = stage(body.dropDuplicates(["id"]).join(left, "id"), "open-texts")
+    rare = stage(_by_rare_words(texts, similarity), "rare-words")
+    pairs = stage(_remaining_pairs(rare, texts, similarity), "candidates")
+    links = stage(_similar_pairs(pairs, texts, similarity), "links")
     return stage(components(links.union(groups)), "groups")
 
 

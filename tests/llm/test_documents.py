@@ -81,7 +81,39 @@ def test_copies_meet_among_many_texts_with_a_common_passage(spark, monkeypatch):
     meet = [bool(keys[key] & keys[key ^ 1]) for key, _ in rows]
     assert sum(meet) > 0.9 * len(rows)
     found = dict(near_duplicates.near_duplicate_groups(docs).collect())
-    assert found == {key: key - key % 2 if meet[key] else key for key, _ in rows}
+    assert found == {key: key - key % 2 for key, _ in rows}
+
+
+def _copies_among_common_phrases():
+    """Pairs of texts with half their words in common with all others; 18 of 100 words differ in a pair."""
+    draw, rows = random.Random(6), []
+    phrases = [f"p{i}" for i in range(50)]
+    for group in range(150):
+        own = [f"g{group}w{i}" for i in range(50)]
+        changed = list(own)
+        for i in draw.sample(range(50), 18):
+            changed[i] = f"x{own[i]}"
+        rows += [(2 * group, " ".join(phrases + own)), (2 * group + 1, " ".join(phrases + changed))]
+    return rows
+
+
+def test_no_copy_is_given_up_in_a_bucket_of_many_texts(spark):
+    docs = spark.createDataFrame(_copies_among_common_phrases(), "doc_id long, text string")
+    found = dict(near_duplicates.near_duplicate_groups(docs).collect())
+    assert found == {key: key - key % 2 for key in range(300)}
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.9])
+def test_similar_texts_share_one_of_their_rarest_words(similarity):
+    draw = np.random.default_rng(8)
+    counts = draw.integers(0, 5, 64)
+    for _ in range(300):
+        words = draw.integers(1, 40, draw.integers(1, 80), dtype=np.uint64)
+        copy = words.copy()
+        edits = int(len(words) * (1 - similarity) + 1e-9)
+        copy[draw.choice(len(words), edits, replace=False)] = draw.integers(1, 40, edits, dtype=np.uint64)
+        first, second = (near_duplicates.rarest_words(text, counts, similarity) for text in (words, copy))
+        assert set(first) & set(second)
 
 
 @pytest.mark.parametrize("similarity", [0.8, 0.85, 0.9, 0.95])
