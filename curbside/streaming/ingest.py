@@ -3,13 +3,15 @@
 The built-in file sink records every committed micro-batch in the table's
 ``_spark_metadata`` log, and the checkpoint records the source offsets; a restarted
 query resumes after the last committed batch and readers of the table only see
-committed files.
+committed files.  The table has few fiscal years, so records are written to their folders as they
+come, without a sort.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbside.operators.materialize import unsorted_writes
 from curbside.schema import TICKET_COLUMNS
 from curbside.streaming.source import arriving_records, run_available
 
@@ -22,14 +24,15 @@ def stream_ingest(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every record that has arrived in ``source`` and return the ticket table."""
-    query = (
-        arriving_records(spark, source, max_files_per_trigger)
-        .select(*TICKET_COLUMNS)
-        .writeStream.format("parquet")
-        .partitionBy("fiscal_year")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(table_path)
-    )
-    run_available(query)
+    with unsorted_writes(spark):
+        query = (
+            arriving_records(spark, source, max_files_per_trigger)
+            .select(*TICKET_COLUMNS)
+            .writeStream.format("parquet")
+            .partitionBy("fiscal_year")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start(table_path)
+        )
+        run_available(query)
     return spark.read.parquet(table_path).select(*TICKET_COLUMNS)
