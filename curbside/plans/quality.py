@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions import clock_hour, parse_compact_date, parse_issue_date
 from curbside.operators.indexing import multi_column_index
-from curbside.operators.materialize import write_table
+from curbside.operators.materialize import unsorted_writes, write_table
 from curbside.plans.tickets import PARSED_SUMMONSES_SQL
 from curbside.schema import TICKET_COLUMNS
 from curbside.workspace import new_run_dir
@@ -62,14 +62,14 @@ def passed_records(spark, path: str) -> DataFrame:
 # ---------------------------------------------------------------- duplicates and versions
 
 
-def distinct_versions(records: DataFrame) -> DataFrame:
+def distinct_versions(records: DataFrame, deal_by: str = "summons_number") -> DataFrame:
     """Distinct records with a summons number and how many copies of each arrived.
 
-    The rows are dealt out by summons number first, which also serves every later step
-    that groups by it: they are shuffled once."""
+    The rows are dealt out by summons number first, or by a column that follows from it, which
+    also serves every later step that groups by it: they are shuffled once."""
     return (
         records.filter(F.col("summons_number").isNotNull())
-        .repartition("summons_number")
+        .repartition(deal_by)
         .groupBy(*records.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
@@ -99,11 +99,11 @@ def _latest_order(columns: list[str]) -> list[str]:
     return ["received_at", "fiscal_year", *rest]
 
 
-def mark_latest(records: DataFrame) -> DataFrame:
+def mark_latest(records: DataFrame, deal_by: str = "summons_number") -> DataFrame:
     """Distinct records with ``versions``, the number of distinct records that carry the
     summons number, and ``is_current`` for the latest of them."""
-    versions = distinct_versions(records).drop("copies")
-    number = Window.partitionBy("summons_number")
+    versions = distinct_versions(records, deal_by).drop("copies")
+    number = Window.partitionBy(*dict.fromkeys([deal_by, "summons_number"]))
     latest_first = number.orderBy(*[F.col(c).desc_nulls_last() for c in _latest_order(records.columns)])
     return versions.withColumns(
         {
@@ -146,7 +146,7 @@ def upsert_latest(records: DataFrame, table_dir: str, buckets: int | None = None
         touched = [row[0] for row in arrivals.select(_bucket(buckets)).distinct().collect()]
         earlier = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
         arrivals = arrivals.unionByName(earlier.select(*records.columns))
-    merged = mark_latest(arrivals).withColumn("bucket", _bucket(buckets))
+    merged = mark_latest(arrivals.withColumn("bucket", _bucket(buckets)), "bucket")
     staged = new_run_dir(spark, "upsert_versions")
     replacement = write_table(merged, staged)
     _write_journal(spark, journal, staged)
@@ -178,15 +178,15 @@ def _write_journal(spark, journal: str, staged: str | None) -> None:
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    """Write by bucket, one task per bucket; the rebalance hint lets adaptive execution
-    split a bucket that is much larger than the others into several files."""
-    (
-        df.hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    """Replace the buckets of ``df``, whose files hold whole buckets: they are copied as they
+    are read, without another shuffle."""
+    with unsorted_writes(df.sparkSession):
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(path)
+        )
 
 
 def _exists(spark, path: str) -> bool:

@@ -116,3 +116,25 @@ def test_validation_does_not_sort_records_into_folders(spark, tmp_path, monkeypa
     failed = quality.validate(records, str(tmp_path / "checked")).collect()
     assert sorted(r.rule for r in failed) == ["bad_issue_date", "missing_summons_number"]
     assert quality.passed_records(spark, str(tmp_path / "checked")).collect() == records.filter("summons_number = 1").collect()
+
+
+def test_upsert_shuffles_records_once(spark, monkeypatch):
+    coalesce, spread = "spark.sql.adaptive.coalescePartitions.enabled", []
+    overwrite = quality._overwrite_buckets
+
+    def look(df, path):
+        files = df.groupBy("bucket").agg(F.count_distinct(F.input_file_name()).alias("n"))
+        spread.append(files.agg(F.max("n")).first()[0])
+        assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+        overwrite(df, path)
+
+    monkeypatch.setattr(quality, "_overwrite_buckets", look)
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = [record(summons_number=i, fiscal_year=2021, received_at="2021-03-01") for i in range(400)]
+        current = quality.upsert_latest(frame(spark, rows), tempfile.mkdtemp(), buckets=4)
+        assert current.count() == 400
+    finally:
+        spark.conf.set(coalesce, before)
+    assert spread == [1]
