@@ -103,6 +103,12 @@ def test_no_copy_is_given_up_in_a_bucket_of_many_texts(spark):
     assert found == {key: key - key % 2 for key in range(300)}
 
 
+def test_pipeline_keeps_one_of_each_pair_among_common_phrases(spark):
+    docs = spark.createDataFrame(_copies_among_common_phrases(), "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, data_dir("sf0.001"))
+    assert sorted(row["doc_id"] for row in kept.collect()) == list(range(0, 300, 2))
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.9])
 def test_similar_texts_share_one_of_their_rarest_words(similarity):
     draw = np.random.default_rng(8)
