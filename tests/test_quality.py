@@ -123,8 +123,8 @@ def test_upsert_shuffles_records_once(spark, monkeypatch):
     overwrite = quality._overwrite_buckets
 
     def look(df, path):
-        files = df.groupBy("bucket").agg(F.count_distinct(F.input_file_name()).alias("n"))
-        spread.append(files.agg(F.max("n")).first()[0])
+        files = df.select("bucket", F.input_file_name().alias("file")).distinct()
+        spread.append(files.groupBy("bucket").count().agg(F.max("count")).first()[0])
         assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
         overwrite(df, path)
 
