@@ -232,6 +232,16 @@ def test_merged_rows_give_the_same_tree_as_all_tickets(spark):
     assert len(fitted["one_vs_rest_gbt"].models) == 2
 
 
+def test_boosted_trees_read_one_row_for_equal_features_of_all_counties(spark):
+    # made-up tickets: 600 rows of six kinds of features, each in three counties
+    rows = [("train", n // 6 % 3, [float(n % 2), float(n % 3)]) for n in range(600)]
+    train = spark.createDataFrame(rows, "split string, target int, features array<double>")
+    counted = models.count_by_county(models.merge_equal_rows(train), {}, models.LabelMap.from_train(train))
+    assert counted.count() == 6
+    sides = models.one_against_rest(counted, 1).groupBy("label").agg(F.count("*"), F.sum("weight")).collect()
+    assert {tuple(side) for side in sides} == {(1.0, 6, 198.0), (0.0, 6, 402.0)}
+
+
 def test_boosted_trees_read_numbers_by_their_ranges(spark):
     # made-up tickets: the county changes at 300 of 600 numbers, the weekday has two values
     rows = [("train" if n % 3 else "test", n, n // 300, [float(n % 2), float(n)]) for n in range(600)]
