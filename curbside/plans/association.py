@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.operators.materialize import stage
+from curbside.operators.materialize import small_tasks, stage
 
 CATEGORIES = [
     "law_section",
@@ -28,6 +28,8 @@ CATEGORIES = [
 ]
 #: Values whose rows are more than this fraction of all counted ones are sent to every task.
 FREQUENT = 50_000
+#: Records whose value pairs one task counts: a record has a pair of values for every two columns.
+PART_RECORDS = 100_000
 
 
 def _with_totals(cells: DataFrame, totals: DataFrame) -> DataFrame:
@@ -44,11 +46,10 @@ def _with_totals(cells: DataFrame, totals: DataFrame) -> DataFrame:
     return cells.join(frequent, key).unionByName(rare)
 
 
-def category_association_matrix(records: DataFrame, columns: list[str] = CATEGORIES) -> DataFrame:
-    """``col_a, col_b, n, v`` for every pair of ``columns``: the rows where both are present
-    and their bias-corrected Cramér's V.  ``v`` is NULL with fewer than two such rows, and
-    where a column is constant or never repeats a value."""
-    pairs = list(combinations(columns, 2))
+def _measure_pairs(records: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """``pair, n, r, f, c`` for each pair of columns with a record where both are present: their
+    number, the distinct values of the first and the second column, and the measure of association
+    ``f`` that Cramér's V corrects."""
     values = F.array(
         *(
             F.struct(
@@ -61,7 +62,7 @@ def category_association_matrix(records: DataFrame, columns: list[str] = CATEGOR
     cells = stage(present.groupBy("pair", "a", "b").agg(F.count("*").alias("n")), "value_pairs")
     totals = stage(cells.groupBy("pair", "b").agg(F.sum("n").alias("n_b")), "value_totals")
     share = F.col("n").cast("double") * F.col("n") / F.col("n_b")
-    per_pair = (
+    return (
         _with_totals(cells, totals)
         .groupBy("pair", "a")
         .agg(F.sum("n").alias("n_a"), F.sum(share).alias("share"))
@@ -73,11 +74,27 @@ def category_association_matrix(records: DataFrame, columns: list[str] = CATEGOR
         )
         .join(totals.groupBy("pair").agg(F.count("*").cast("double").alias("c")), "pair")
     )
+
+
+def category_association_matrix(records: DataFrame, columns: list[str] = CATEGORIES) -> DataFrame:
+    """``col_a, col_b, n, v`` for every pair of ``columns``: the rows where both are present
+    and their bias-corrected Cramér's V.  ``v`` is NULL with fewer than two such rows, and
+    where a column is constant or never repeats a value."""
+    spark = records.sparkSession
+    pairs = list(combinations(columns, 2))
+    count, *values = records.agg(F.count("*"), *(F.approx_count_distinct(c) for c in columns)).first()
+    distinct = dict(zip(columns, values))
+    # the measure is the same both ways; few values in second place have totals that fit a broadcast
+    ordered = [(b, a) if distinct[a] < distinct[b] else (a, b) for a, b in pairs]
+    parts = max(-(-count // PART_RECORDS), spark.sparkContext.defaultParallelism)
+    with small_tasks(spark, parts):
+        dealt = records.select(*columns).repartition(parts, *columns)
+        per_pair = stage(_measure_pairs(dealt, ordered), "pair_measures")
     n, r, c = F.col("n"), F.col("r"), F.col("c")
     room = F.least((r - 1) * (n - r), (c - 1) * (n - c)) / (n - 1)
     excess = F.greatest(F.lit(0.0), F.col("f") - (r - 1) * (c - 1) / (n - 1))
     measured = per_pair.filter("n > 1").select("pair", F.when(room > 0, F.sqrt(excess / room)).alias("v"))
-    names = records.sparkSession.createDataFrame(
+    names = spark.createDataFrame(
         [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string"
     )
     return (

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside import jobs
+from curbside.plans import association
 from curbside.plans.association import CATEGORY_ASSOCIATION_MATRIX_SQL, category_association_matrix
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_dir, run_duckdb
@@ -31,3 +32,18 @@ def test_hand_worked_pairs_and_renaming(spark):
     assert rows_of(category_association_matrix(renamed, columns).collect()) == rows_of(found.collect())
     empty = category_association_matrix(df.limit(0), columns).collect()
     assert len(empty) == 6 and all((r.n, r.v) == (0, None) for r in empty)
+
+
+def test_value_pairs_are_counted_in_more_parts_for_more_records(spark, monkeypatch):
+    monkeypatch.setattr(association, "PART_RECORDS", 10)
+    parts, write = {}, association.stage
+
+    def stage(df, name):
+        parts[name] = spark.conf.get("spark.sql.shuffle.partitions")
+        return write(df, name)
+
+    monkeypatch.setattr(association, "stage", stage)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    df = spark.range(300).selectExpr("string(id) AS a", "string(id % 7) AS b")
+    assert [r.n for r in category_association_matrix(df, ["a", "b"]).collect()] == [300]
+    assert set(parts.values()) == {"30"} and spark.conf.get("spark.sql.shuffle.partitions") == before
