@@ -232,6 +232,20 @@ def test_merged_rows_give_the_same_tree_as_all_tickets(spark):
     assert len(fitted["one_vs_rest_gbt"].models) == 2
 
 
+def test_features_are_written_by_split_without_a_sort(spark, tmp_path, monkeypatch):
+    open_folders, write = [], models.write_table
+
+    def write_table(*args, **options):
+        open_folders.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(*args, **options)
+
+    monkeypatch.setattr(models, "write_table", write_table)
+    rows = [(1, "train", 0, [1.0]), (2, "test", 1, [0.0])]
+    features = spark.createDataFrame(rows, "summons_number long, split string, target int, features array<double>")
+    assert sorted(map(tuple, models.materialize_features(features, str(tmp_path / "features")).collect())) == rows
+    assert open_folders[0] >= 2
+
+
 def test_boosted_trees_read_one_row_for_equal_features_of_all_counties(spark):
     # made-up tickets: 600 rows of six kinds of features, each in three counties
     rows = [("train", n // 6 % 3, [float(n % 2), float(n % 3)]) for n in range(600)]
